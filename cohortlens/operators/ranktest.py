@@ -34,43 +34,50 @@ EXACT_MAX_ARM = 8
 EXACT_MAX_WORK = 50_000_000
 
 
-def exact_p_value(n1: int, n2: int, u1: float) -> float:
-    """Two-sided exact p-value of U for arms of sizes n1, n2 without ties.
-
-    The counts c_j of arrangements with U = j are the coefficients of the
-    Gaussian binomial prod_{i=1..m} (1 - q^(k+i)) / (1 - q^i), m = min, k = max.
-    p = min(1, 2 * sum_{j <= u} c_j / C(m + k, m)) with u = min(U1, n1 n2 - U1).
-    """
-    m, k = min(n1, n2), max(n1, n2)
-    u = int(math.floor(min(u1, n1 * n2 - u1) + 1e-9))
-    if u < 0:
-        return 0.0
-    size = u + 1
-    c = np.zeros(size, dtype=np.float64)
-    c[0] = 1.0
-    for i in range(1, m + 1):
-        # Divide by (1 - q^i): a running sum with stride i.
-        pad = (-size) % i
-        block = np.concatenate([c, np.zeros(pad)]).reshape(-1, i)
-        c = np.cumsum(block, axis=0).reshape(-1)[:size]
-    for i in range(1, m + 1):
-        # Multiply by (1 - q^(k+i)), truncated at degree u.
-        shift = k + i
-        if shift < size:
-            c[shift:] = c[shift:] - c[:-shift].copy()
-    total = float(math.comb(m + k, m))
-    return min(1.0, 2.0 * float(c.sum()) / total)
-
-
-def _exact_p(n1: pd.Series, n2: pd.Series, u1: pd.Series) -> pd.Series:
-    return pd.Series(
-        [exact_p_value(int(a), int(b), float(u)) for a, b, u in zip(n1, n2, u1)], dtype="float64"
-    )
+def _exact_kernel():
+    """Build the exact p-value function as a closure, so Spark ships it by value to Python workers."""
+
+    def exact_p_value(n1: int, n2: int, u1: float) -> float:
+        """Two-sided exact p-value of U for arms of sizes n1, n2 without ties.
+
+        The counts c_j of arrangements with U = j are the coefficients of the
+        Gaussian binomial prod_{i=1..m} (1 - q^(k+i)) / (1 - q^i), m = min, k = max.
+        p = min(1, 2 * sum_{j <= u} c_j / C(m + k, m)) with u = min(U1, n1 n2 - U1).
+        """
+        m, k = min(n1, n2), max(n1, n2)
+        u = int(math.floor(min(u1, n1 * n2 - u1) + 1e-9))
+        if u < 0:
+            return 0.0
+        size = u + 1
+        c = np.zeros(size, dtype=np.float64)
+        c[0] = 1.0
+        for i in range(1, m + 1):
+            # Divide by (1 - q^i): a running sum with stride i.
+            pad = (-size) % i
+            block = np.concatenate([c, np.zeros(pad)]).reshape(-1, i)
+            c = np.cumsum(block, axis=0).reshape(-1)[:size]
+        for i in range(1, m + 1):
+            # Multiply by (1 - q^(k+i)), truncated at degree u.
+            shift = k + i
+            if shift < size:
+                c[shift:] = c[shift:] - c[:-shift].copy()
+        total = float(math.comb(m + k, m))
+        return min(1.0, 2.0 * float(c.sum()) / total)
+
+    def exact_p_series(n1: pd.Series, n2: pd.Series, u1: pd.Series) -> pd.Series:
+        return pd.Series(
+            [exact_p_value(int(a), int(b), float(u)) for a, b, u in zip(n1, n2, u1)], dtype="float64"
+        )
+
+    return exact_p_value, exact_p_series
+
+
+exact_p_value, _exact_p_series = _exact_kernel()
 
 
 def exact_p_column(n1: Column, n2: Column, u1: Column) -> Column:
     """Exact p-value column; a vectorised Python function over one row per test."""
-    return F.pandas_udf(_exact_p, T.DoubleType())(n1, n2, u1)
+    return F.pandas_udf(_exact_p_series, T.DoubleType())(n1, n2, u1)
 
 
 def normal_p_value(n1: Column, n2: Column, u1: Column, ties: Column) -> Column:

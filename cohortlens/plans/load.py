@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import normalize, quality
 from cohortlens.schema import LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
-from cohortlens.session import checkpoint_dir
+from cohortlens.session import checkpoint_dir, fresh_folder
 from cohortlens.sources.sinks import append_rows, create_if_absent, replace_table
 from cohortlens.sources.tables import conform, read_flat, read_lookup
 
@@ -78,6 +78,12 @@ def load_trial_into(spark: SparkSession, source: str, out: str, on_violation: st
     return load_frames(flat, curated, out, spark, on_violation, strict_response)
 
 
+def load_trial(spark: SparkSession, folder: str, out: str | None = None, on_violation: str = "report",
+               strict_response: bool = False) -> DataFrame:
+    """Load the trial tables of ``folder`` into ``out`` (a new folder by default); returns row counts."""
+    return load_trial_into(spark, folder, out or fresh_folder(spark, "load"), on_violation, strict_response)
+
+
 def read_loaded(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The subjects and samples tables a load wrote into ``out``."""
     return (spark.read.parquet(table_location(out, "subjects")),

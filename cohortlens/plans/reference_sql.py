@@ -1,0 +1,22 @@
+"""DuckDB SQL stating what a job returns, kept beside the jobs as ``sql/<job>.sql``.
+
+The statements read the input tables as views named after them
+(``cell_counts``, ``condition_ref``, ``treatment_ref``, ``sample_type_ref``)
+and serve as independent checks of the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
+    return (SQL_FOLDER / f"{name}.sql").read_text()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,18 +28,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs put lineage cuts and their default output folders there, never on a
-    machine-local path. Raises when the session names no such folder.
+    machine-local path. A session in local mode without the setting gets a
+    fresh folder of its own, as in tests; any other session without it is an
+    error.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="cohortlens-checkpoints-")
+        if not configured:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
+            )
+        sc.setCheckpointDir(configured)
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 

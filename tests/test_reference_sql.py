@@ -1,0 +1,39 @@
+"""Every job with reference SQL returns exactly the rows the SQL states, at two scales and on odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from cohortlens.plans import ingest, load, pipeline, trial
+from cohortlens.plans.reference_sql import names, reference_sql
+from tests.helpers import assert_same_rows, duck, spark_rows
+
+JOBS = {
+    **{n: getattr(trial, n) for n in dir(trial) if callable(getattr(trial, n))},
+    "upsert_samples": ingest.upsert_samples,
+    "upsert_subjects": ingest.upsert_subjects,
+    "stream_load_samples": ingest.stream_load_samples,
+    "stream_load_subjects": ingest.stream_load_subjects,
+    "stream_relative_frequencies": ingest.stream_relative_frequencies,
+    "flat_csv_roundtrip": pipeline.flat_csv_roundtrip,
+    "chart_datasets": pipeline.chart_datasets,
+    "load_trial": load.load_trial,
+    "run_trial_analysis": pipeline.run_trial_analysis,
+}
+
+
+@pytest.mark.parametrize("name", names())
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, scale):
+    folder = f"{data_root}/{scale}"
+    expected = duck(reference_sql(name), folder)
+    actual = spark_rows(JOBS[name](spark, folder))
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["responder_comparison", "relative_frequencies", "trial_violations",
+                                  "responder_box_summary", "baseline_subset"])
+def test_job_matches_reference_sql_sf001(spark, sf001, name):
+    if name not in names():
+        pytest.skip("no reference SQL")
+    assert_same_rows(spark_rows(JOBS[name](spark, sf001)), duck(reference_sql(name), sf001))

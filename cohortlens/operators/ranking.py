@@ -27,6 +27,7 @@ BUCKET = "_bucket"
 # Buckets per unit of value: percentages in [0, 100] give at most 100,000 buckets per group.
 DEFAULT_RESOLUTION = 1000.0
 _CLAMP = 1e15
+_NULL_BUCKET = -(2**62)
 
 
 def valid_number(c: str | Column) -> Column:
@@ -36,9 +37,9 @@ def valid_number(c: str | Column) -> Column:
 
 
 def bucket_of(value: str, resolution: float = DEFAULT_RESOLUTION) -> Column:
-    """Monotone bucket number of a value: floor(clamped value * resolution)."""
+    """Monotone bucket number of a value: floor(clamped value * resolution); NULL values go below all."""
     clamped = F.least(F.greatest(F.col(value), F.lit(-_CLAMP)), F.lit(_CLAMP))
-    return F.floor(clamped * F.lit(resolution)).cast("long")
+    return F.coalesce(F.floor(clamped * F.lit(resolution)).cast("long"), F.lit(_NULL_BUCKET))
 
 
 def cumulative_below(
@@ -50,8 +51,9 @@ def cumulative_below(
 ) -> DataFrame:
     """Add ``<w>_below`` (weight of smaller values) and ``<w>_total`` (group weight) per weight.
 
-    ``hist`` has one row per (keys, value); keys must be non-NULL. Returns
-    ``hist``'s columns plus the new ones.
+    ``hist`` has one row per (keys, value); keys must be non-NULL. A NULL
+    value sorts below every other value. Returns ``hist``'s columns plus the
+    new ones.
     """
     keys = list(keys)
     h = hist.withColumn(BUCKET, bucket_of(value, resolution))

@@ -102,9 +102,9 @@ def mann_whitney(
 ) -> DataFrame:
     """One Mann-Whitney U test per group of ``keys``: arm 1 ``arms[0]`` against arm 2 ``arms[1]``.
 
-    Rows whose ``arm`` is neither, or whose value is NULL or NaN, are ignored;
-    repeated rows count each time. ``tests`` lists the groups to report
-    (default: every non-NULL key combination of ``df``); a group with an
+    Rows whose ``arm`` is neither, or whose value is NULL or NaN, do not enter
+    the arms; repeated rows count each time. Every non-NULL key combination
+    of ``df`` gets a row (or those of ``tests`` when given); a group with an
     empty arm gets NULL ``u1``, ``method`` and ``p_value``.
     Returns keys, ``n1, n2, u1, method, p_value``.
     """
@@ -113,10 +113,15 @@ def mann_whitney(
     for k in keys:
         keys_present = keys_present & F.col(k).isNotNull()
     arm1, arm2 = arms
-    rows = df.where(keys_present & valid_number(value) & F.col(arm).isin(arm1, arm2))
-    hist = rows.groupBy(*keys, value).agg(
-        F.count_if(F.col(arm) == arm1).alias("_a"),
-        F.count_if(F.col(arm) == arm2).alias("_b"),
+    in_arm = valid_number(value) & F.col(arm).isin(arm1, arm2)
+    # Rows outside the arms stay, with a NULL value and no weight, so that
+    # their group is still listed; they never change another value's rank.
+    hist = (
+        df.where(keys_present)
+        .select(*keys, F.when(in_arm, F.col(value)).alias(value),
+                F.when(in_arm, F.col(arm)).alias("_arm"))
+        .groupBy(*keys, value)
+        .agg(F.count_if(F.col("_arm") == arm1).alias("_a"), F.count_if(F.col("_arm") == arm2).alias("_b"))
     )
     ranked = cumulative_below(hist, keys, value, ["_b"], resolution)
     t = (F.col("_a") + F.col("_b")).cast("double")
@@ -126,9 +131,8 @@ def mann_whitney(
         F.sum(F.col("_a") * (F.lit(2) * F.col("_b_below") + F.col("_b"))).alias("_u2x"),
         F.sum(t * t * t - t).alias("_ties"),
     )
-    if tests is None:
-        tests = df.where(keys_present).select(*keys).distinct()
-    joined = tests.select(*keys).join(per_test, keys, "left")
+    if tests is not None:
+        per_test = tests.select(*keys).distinct().join(per_test, keys, "left")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("long")
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("long")
     testable = (n1 > 0) & (n2 > 0)
@@ -140,7 +144,7 @@ def mann_whitney(
         & (F.col("_ties") == 0)
         & (F.least(n1, n2) * (u_small + F.lit(1.0)) <= F.lit(float(EXACT_MAX_WORK)))
     )
-    stats = joined.select(
+    stats = per_test.select(
         *keys,
         n1.alias("n1"),
         n2.alias("n2"),
@@ -148,14 +152,11 @@ def mann_whitney(
         F.when(exact, F.lit("exact")).when(testable, F.lit("normal")).alias("method"),
         F.when(testable, normal_p_value(n1, n2, u1, F.col("_ties"))).alias("_p_normal"),
     )
-    exact_rows = stats.where(F.col("method") == "exact").withColumn(
-        "p_value", exact_p_column(F.col("n1"), F.col("n2"), F.col("u1"))
-    )
-    other_rows = stats.where(F.col("method").isNull() | (F.col("method") != "exact")).withColumn(
-        "p_value", F.col("_p_normal")
-    )
-    out = exact_rows.unionByName(other_rows).drop("_p_normal")
-    return out.select(*keys, "n1", "n2", "u1", "method", "p_value")
+    # The exact distribution runs in Python over one row per test; other rows pass zeros.
+    exact_in = [F.when(F.col("method") == "exact", F.col(c)).otherwise(F.lit(0)) for c in ("n1", "n2")]
+    exact_p = exact_p_column(*exact_in, F.when(F.col("method") == "exact", F.col("u1")).otherwise(F.lit(0.0)))
+    p_value = F.when(F.col("method") == "exact", exact_p).otherwise(F.col("_p_normal"))
+    return stats.select(*keys, "n1", "n2", "u1", "method", p_value.alias("p_value"))
 
 
 def bh_adjust(df: DataFrame, p: str = "p_value", family: Sequence[str] = (), out: str = "p_adj") -> DataFrame:
@@ -163,20 +164,17 @@ def bh_adjust(df: DataFrame, p: str = "p_value", family: Sequence[str] = (), out
 
     With the m non-NULL p-values of a family sorted ascending at positions
     k = 1..m: p_adj(j) = min(1, min_{k >= j} p(k) / (k / m)). Rows with NULL
-    p get NULL and do not count in m. The windows see one row per test.
+    p sort last, get NULL and do not count in m. The windows see one row per test.
     """
     family = list(family)
-    order = Window.partitionBy(*family).orderBy(F.col(p).asc()) if family else Window.orderBy(F.col(p).asc())
+    order_by = F.col(p).asc_nulls_last()
+    order = Window.partitionBy(*family).orderBy(order_by) if family else Window.orderBy(order_by)
     whole = Window.partitionBy(*family) if family else Window.partitionBy()
-    valid = df.where(F.col(p).isNotNull())
-    ratio = F.col(p) / (F.row_number().over(order) / F.count(F.lit(1)).over(whole))
-    ranked = valid.withColumn("_bh_ratio", ratio)
+    ratio = F.col(p) / (F.row_number().over(order) / F.count(F.col(p)).over(whole))
     following = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    adjusted = ranked.withColumn(out, F.least(F.lit(1.0), F.min("_bh_ratio").over(following))).drop(
-        "_bh_ratio"
-    )
-    missing = df.where(F.col(p).isNull()).withColumn(out, F.lit(None).cast("double"))
-    return adjusted.unionByName(missing)
+    ranked = df.withColumn("_bh_ratio", ratio)
+    adjusted = F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min("_bh_ratio").over(following)))
+    return ranked.withColumn(out, adjusted).drop("_bh_ratio")
 
 
 def significant(df: DataFrame, alpha: float = 0.05, inclusive: bool = True, column: str = "p_adj") -> DataFrame:

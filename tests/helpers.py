@@ -44,3 +44,9 @@ def assert_same_rows(actual, expected, digits: int = 10) -> None:
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
     )
+
+
+def round_floats(rows, places: int) -> list[tuple]:
+    """Round every float to ``places`` decimal places (an absolute tolerance)."""
+    return [tuple(round(v, places) if isinstance(v, float) and not math.isnan(v) else v for v in r)
+            for r in rows]

@@ -170,7 +170,8 @@ def bh_adjust(df: DataFrame, p: str = "p_value", family: Sequence[str] = (), out
     order_by = F.col(p).asc_nulls_last()
     order = Window.partitionBy(*family).orderBy(order_by) if family else Window.orderBy(order_by)
     whole = Window.partitionBy(*family) if family else Window.partitionBy()
-    ratio = F.col(p) / (F.row_number().over(order) / F.count(F.col(p)).over(whole))
+    share = F.try_divide(F.row_number().over(order), F.count(F.col(p)).over(whole))
+    ratio = F.when(F.col(p).isNotNull(), F.col(p) / share)
     following = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     ranked = df.withColumn("_bh_ratio", ratio)
     adjusted = F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min("_bh_ratio").over(following)))

@@ -57,15 +57,20 @@ def load_frames(flat: DataFrame, curated: dict[str, DataFrame], out: str, spark:
         create_if_absent(spark, table_location(out, name), LOOKUP_SCHEMA)
     replace_table(subjects, table_location(out, "subjects"))
     replace_table(samples, table_location(out, "samples"))
-    values = normalize.lookup_values(flat)
+    existing = None
     for name, field in LOOKUP_TABLES.items():
-        path = table_location(out, name)
-        existing = spark.read.parquet(path)
-        offered = values.where(F.col("field") == field).select("name")
-        if field in curated:
-            offered = curated[field].select("name").unionByName(offered)
-        fresh = normalize.new_names(existing, offered).checkpoint(eager=True)
-        append_rows(fresh, path)
+        part = spark.read.parquet(table_location(out, name)).select(F.lit(field).alias("field"), "name")
+        existing = part if existing is None else existing.unionByName(part)
+    offered = normalize.lookup_values(flat, list(LOOKUP_TABLES.values()))
+    for field, table in curated.items():
+        offered = offered.unionByName(table.select(F.lit(field).alias("field"), "name"))
+    fresh = (
+        offered.where(F.col("name").isNotNull()).distinct()
+        .join(existing.where(F.col("name").isNotNull()), ["field", "name"], "left_anti")
+        .checkpoint(eager=True)
+    )
+    for name, field in LOOKUP_TABLES.items():
+        append_rows(fresh.where(F.col("field") == field).select("name"), table_location(out, name))
     counts = [(name, spark.read.parquet(table_location(out, name)).count()) for name in TABLE_ORDER]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 

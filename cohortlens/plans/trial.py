@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import boxplot, cohort, composition, normalize, quality, ranktest
-from cohortlens.schema import DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS
+from cohortlens.schema import ARMS, DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS
 from cohortlens.sources.tables import read_flat, read_lookup
 
 STAT_KEYS = ("population", DAY)
@@ -183,23 +183,35 @@ def significant_strict(spark: SparkSession, folder: str, alpha: float = 0.05) ->
 def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison for every (condition, treatment, sample_type) cohort at once.
 
-    Each cohort is its own adjustment family; untreated cohorts keep their
-    rows with NULL p-values.
+    Each cohort is its own adjustment family. The tests to report (every
+    population and non-NULL day of a cohort) come from distinct
+    (subject, sample type, day) rows, so a subject with a huge number of
+    samples, such as a pooled control donor, becomes a handful of rows
+    before any join. Only subjects whose response is one of the two arms go
+    through the frequency join; untreated cohorts keep their rows with NULL
+    p-values.
     """
     subjects, samples = _split(spark, folder)
+    subject_cohorts = subjects.select("subject", "condition", "treatment").distinct()
+    sample_days = samples.where(F.col(DAY).isNotNull()).select("subject", "sample_type", DAY).distinct()
+    present = F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull()
+    tests = (
+        subject_cohorts.join(sample_days, "subject").where(present)
+        .select(*COHORT_COLUMNS, DAY).distinct()
+        .select(*COHORT_COLUMNS, F.explode(F.array(*[F.lit(p) for p in POPULATIONS])).alias("population"), DAY)
+    )
+    arm_subjects = subjects.where(F.col("response").isin(*ARMS))
     pairs = cohort.subject_samples(
-        subjects, samples, {}, ("subject", "condition", "treatment", "response"),
+        arm_subjects, samples, {}, ("subject", "condition", "treatment", "response"),
         ("subject", "sample", "sample_type", DAY),
-    )
-    present = F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull()
-    pairs = pairs.where(present)
+    ).where(present & F.col(DAY).isNotNull())
     wide = samples.where(F.col("sample").isNotNull()).select("sample", *POPULATIONS)
     joined = wide.join(pairs.select("sample", *COHORT_COLUMNS, "response", DAY), "sample")
     freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null",
                                         keep=(*COHORT_COLUMNS, "response", DAY))
     keys = (*COHORT_COLUMNS, *STAT_KEYS)
-    tests = ranktest.mann_whitney(freq, keys, "percentage", "response")
-    adjusted = ranktest.bh_adjust(tests.select(*keys, "n1", "n2", "p_value"), family=COHORT_COLUMNS)
+    stats = ranktest.mann_whitney(freq, keys, "percentage", "response", tests=tests)
+    adjusted = ranktest.bh_adjust(stats.select(*keys, "n1", "n2", "p_value"), family=COHORT_COLUMNS)
     return adjusted.select(*keys, "n1", "n2", "p_value", "p_adj")
 
 

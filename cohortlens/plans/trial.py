@@ -193,7 +193,10 @@ def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     """
     subjects, samples = _split(spark, folder)
     subject_cohorts = subjects.select("subject", "condition", "treatment").distinct()
-    sample_days = samples.where(F.col(DAY).isNotNull()).select("subject", "sample_type", DAY).distinct()
+    sample_days = (
+        samples.where(F.col("sample").isNotNull() & F.col(DAY).isNotNull())
+        .select("subject", "sample_type", DAY).distinct()
+    )
     present = F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull()
     tests = (
         subject_cohorts.join(sample_days, "subject").where(present)

@@ -27,7 +27,8 @@ JOBS = {
 OPEN_TIES = {"upsert_samples", "upsert_subjects", "stream_load_samples", "stream_load_subjects",
              "stream_relative_frequencies"}
 # p-values are compared to 12 decimal places: the reference SQL evaluates erfc by its power series.
-P_VALUE_JOBS = {"rank_test_details", "responder_comparison", "significant_results", "significant_strict"}
+P_VALUE_JOBS = {"rank_test_details", "responder_comparison", "significant_results", "significant_strict",
+                "all_cohort_comparisons"}
 
 
 def _compare(actual, expected, name):

@@ -22,6 +22,7 @@ from cohortlens.operators.ranking import (
     restore_keys,
     valid_number,
 )
+from cohortlens.session import materialize
 
 QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -45,7 +46,7 @@ def box_summary(
     """
     rows = df.where(valid_number(value)).select(*keys, value)
     rows, safe = null_safe_keys(rows, keys)
-    hist = rows.groupBy(*safe, value).agg(F.count(F.lit(1)).alias("_c"))
+    hist = materialize(rows.groupBy(*safe, value).agg(F.count(F.lit(1)).alias("_c")))
     ranked = cumulative_below(hist, safe, value, ["_c"], resolution)
     n = F.col("_c_total")
     picks = []

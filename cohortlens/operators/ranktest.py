@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from cohortlens.functions.columns import erfc
 from cohortlens.operators.ranking import DEFAULT_RESOLUTION, cumulative_below, valid_number
 from cohortlens.schema import ARMS
+from cohortlens.session import materialize
 
 # The exact test is used when the smaller arm has at most this many values.
 EXACT_MAX_ARM = 8
@@ -123,7 +124,7 @@ def mann_whitney(
         .groupBy(*keys, value)
         .agg(F.count_if(F.col("_arm") == arm1).alias("_a"), F.count_if(F.col("_arm") == arm2).alias("_b"))
     )
-    ranked = cumulative_below(hist, keys, value, ["_b"], resolution)
+    ranked = cumulative_below(materialize(hist), keys, value, ["_b"], resolution)
     t = (F.col("_a") + F.col("_b")).cast("double")
     per_test = ranked.groupBy(*keys).agg(
         F.sum("_a").alias("n1"),

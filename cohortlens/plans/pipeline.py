@@ -17,7 +17,7 @@ from cohortlens.operators import boxplot, cohort, composition, ranktest
 from cohortlens.plans.load import load_trial_into, read_loaded, table_location
 from cohortlens.plans.trial import BOX_KEYS, comparison_from_frequencies
 from cohortlens.schema import DAY, DEFAULT_COHORT, FLAT_COLUMNS, FLAT_SCHEMA, POPULATIONS
-from cohortlens.session import fresh_folder
+from cohortlens.session import fresh_folder, materialize
 from cohortlens.sources.flatfile import read_csv, write_csv
 from cohortlens.sources.sinks import read_json, replace_table, write_partitioned_json
 from cohortlens.sources.tables import read_flat
@@ -89,7 +89,9 @@ def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
     crit = {"condition": condition, "treatment": treatment, "sample_type": sample_type}
     pairs = cohort.cohort_samples(subjects, samples, crit)
     stored = spark.read.parquet(loc("frequencies")).select("sample", "population", "percentage")
-    cohort_freq = stored.join(pairs, "sample").select("sample", "population", "percentage", "response", DAY)
+    cohort_freq = materialize(
+        stored.join(pairs, "sample").select("sample", "population", "percentage", "response", DAY)
+    )
     stats = comparison_from_frequencies(cohort_freq)
     write_csv(stats, loc("statistics"), single_file=True)
     stats_back = read_csv(spark, loc("statistics"), _stats_schema(), multiline=False)

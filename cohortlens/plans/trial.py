@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import boxplot, cohort, composition, normalize, quality, ranktest
 from cohortlens.schema import ARMS, DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS
+from cohortlens.session import materialize
 from cohortlens.sources.tables import read_flat, read_lookup
 
 STAT_KEYS = ("population", DAY)
@@ -237,7 +238,7 @@ def responder_box_points(spark: SparkSession, folder: str, condition: str = DEFA
                          treatment: str = DEFAULT_COHORT["treatment"],
                          sample_type: str = DEFAULT_COHORT["sample_type"]) -> DataFrame:
     """Every cohort point behind the box plots, flagged when beyond a whisker."""
-    freq = _box_input(cohort_frequencies(spark, folder, condition, treatment, sample_type))
+    freq = materialize(_box_input(cohort_frequencies(spark, folder, condition, treatment, sample_type)))
     summary = boxplot.box_summary(freq, BOX_KEYS, "percentage")
     points = boxplot.box_points(freq, summary, BOX_KEYS, "percentage", carry=("sample",))
     return points.select(*BOX_KEYS, "sample", "percentage", "is_outlier")

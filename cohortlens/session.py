@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep the plans distributed and skew-safe at any scale:
 # adaptive execution re-plans joins from measured sizes (a runtime size check
@@ -50,3 +50,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/cohortlens/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return a frame reading it.
+
+    Used where a plan would otherwise compute the same input several times
+    (Spark reuses a shuffle only when both consumers need the same columns).
+    The checkpoint is reliable storage, so a lost executor costs a re-read,
+    not a recomputation of the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

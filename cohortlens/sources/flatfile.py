@@ -59,3 +59,13 @@ def read_csv(
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
     return conform(raw, schema)
+
+
+def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed result CSV written by a job, inferring column types from the values."""
+    return (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("inferSchema", "true")
+        .option("multiLine", "true")
+        .csv(path)
+    )

@@ -121,3 +121,35 @@ def test_all_cohorts_contain_the_default_comparison(spark, sf0001):
     assert got == want
     untreated = every.where(F.col("treatment") == "none").collect()
     assert untreated and all(r.p_value is None and r.p_adj is None for r in untreated)
+
+
+def test_table_query_over_stored_tables(spark, sf0001):
+    from cohortlens.sources.tables import table_query
+
+    sql = """SELECT count(DISTINCT sample) AS n FROM cell_counts
+             WHERE sample_type = 'PBMC' AND time_from_treatment_start = 0"""
+    got = table_query(spark, sf0001, sql, ["cell_counts"]).first().n
+    flat = spark.read.parquet(f"{sf0001}/cell_counts.parquet")
+    want = flat.where("sample_type = 'PBMC' AND time_from_treatment_start = 0").select("sample").distinct().count()
+    assert got == want
+
+
+def test_result_csv_read_back_with_types(spark, scratch_dir):
+    from cohortlens.sources.flatfile import read_result_csv
+
+    df = spark.createDataFrame([("b_cell", 0, 0.5, 0.75), ("nk_cell", 7, 0.01, 0.02)],
+                               "population string, time_from_treatment_start long, p_value double, p_adj double")
+    write_csv(df, f"{scratch_dir}/stats", single_file=True)
+    back = read_result_csv(spark, f"{scratch_dir}/stats")
+    assert dict(back.dtypes) == {"population": "string", "time_from_treatment_start": "int",
+                                 "p_value": "double", "p_adj": "double"}
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_empty_result_keeps_header(spark, scratch_dir):
+    import glob
+
+    df = spark.createDataFrame([], "population string, p_adj double")
+    write_csv(df, f"{scratch_dir}/empty", single_file=True)
+    text = "".join(open(f).read() for f in glob.glob(f"{scratch_dir}/empty/*.csv"))
+    assert text.strip() == "population,p_adj"

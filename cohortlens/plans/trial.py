@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import boxplot, cohort, composition, normalize, quality, ranktest
+from cohortlens.operators import boxplot, cohort, composition, deliveries, normalize, quality, ranktest
 from cohortlens.schema import ARMS, DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS
 from cohortlens.session import materialize
-from cohortlens.sources.tables import read_flat, read_lookup
+from cohortlens.sources.tables import read_delivered, read_flat, read_lookup
 
 STAT_KEYS = ("population", DAY)
 BOX_KEYS = ("population", DAY, "response")
@@ -219,6 +219,30 @@ def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted.select(*keys, "n1", "n2", "p_value", "p_adj")
 
 
+def cohort_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct subjects and samples per cohort, day and response, over every cohort.
+
+    A cohort is a (condition, treatment, sample_type) of a subject row paired
+    with a sample row; NULL day and NULL response are groups of their own.
+    Distinct counting first groups by (cohort, day, response, id), which
+    spreads a subject with a huge number of samples over many tasks.
+    """
+    subjects, samples = _split(spark, folder)
+    pairs = cohort.subject_samples(
+        subjects, samples, {}, ("subject", "condition", "treatment", "response"),
+        ("subject", "sample", "sample_type", DAY),
+    ).where(F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull())
+    keys = (*COHORT_COLUMNS, DAY, "response")
+    return pairs.groupBy(*keys).agg(
+        F.count_distinct("subject").alias("subjects"), F.count_distinct("sample").alias("samples")
+    )
+
+
+def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, new lines, repeated lines and distinct samples per delivered file."""
+    return deliveries.delivery_summary(read_delivered(spark, folder))
+
+
 # Box plots -------------------------------------------------------------------
 
 

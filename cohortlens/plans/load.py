@@ -47,9 +47,11 @@ def load_frames(flat: DataFrame, curated: dict[str, DataFrame], out: str, spark:
     checkpoint_dir(spark)
     subjects = conform(normalize.extract_subjects(flat), SUBJECT_SCHEMA).checkpoint(eager=True)
     samples = conform(normalize.extract_samples(flat), SAMPLE_SCHEMA).checkpoint(eager=True)
-    report = quality.violations(subjects, samples, curated, strict_response).checkpoint(eager=True)
-    if on_violation == "fail" and report.limit(1).count() > 0:
-        raise RuleViolationError("input breaks declared rules; nothing was written")
+    report = quality.violations(subjects, samples, curated, strict_response)
+    if on_violation == "fail":
+        report = report.checkpoint(eager=True)
+        if report.limit(1).count() > 0:
+            raise RuleViolationError("input breaks declared rules; nothing was written")
     replace_table(report, table_location(out, VIOLATIONS))
     for name, schema in DATA_TABLES.items():
         create_if_absent(spark, table_location(out, name), schema)

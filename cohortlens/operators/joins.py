@@ -1,0 +1,27 @@
+"""Joins against small, group-level tables with an explicit size check.
+
+Group-level tables (one row per test or per box) are tiny next to the rows
+they are joined to, but their size is not known until they are computed.
+``materialized_small`` computes the small side once into the checkpoint
+folder, counts it, and marks it for broadcast only when it holds at most
+``max_rows`` rows;
+beyond that it falls back to an ordinary shuffle join (where adaptive
+execution still splits skewed partitions). The large side is then never
+shuffled just to meet a table of a few rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.session import materialize
+
+# Largest small side that is broadcast; group tables are far below it.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def materialized_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialise ``small`` and mark it for broadcast when it holds at most ``max_rows`` rows."""
+    small = materialize(small)
+    return F.broadcast(small) if small.count() <= max_rows else small

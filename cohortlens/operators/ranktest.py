@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import erfc
+from cohortlens.operators.joins import materialized_small
 from cohortlens.operators.ranking import DEFAULT_RESOLUTION, cumulative_below, valid_number
 from cohortlens.schema import ARMS
 from cohortlens.session import materialize
@@ -133,7 +134,7 @@ def mann_whitney(
         F.sum(t * t * t - t).alias("_ties"),
     )
     if tests is not None:
-        per_test = tests.select(*keys).distinct().join(per_test, keys, "left")
+        per_test = tests.select(*keys).distinct().join(materialized_small(per_test), keys, "left")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("long")
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("long")
     testable = (n1 > 0) & (n2 > 0)

@@ -1,10 +1,16 @@
 """A keyed Parquet table kept as merge-on-read commits.
 
 Each merge writes the newest row per key of its input as one commit folder
-(``commits/commit=<id>``); reading reduces all commits to the newest row per
-key. A merge writes only as much as its input, never the whole table, and
+(``commits/commit=<id>``); reading reduces commits to the newest row per key.
+A merge writes only as much as its input, never the whole table, and
 writing a commit again with the same id replaces it, so a retried batch is
 applied once. Rows with a NULL key go to ``set_aside/commit=<id>``.
+
+``compact`` bounds the reading cost: it writes the current table as
+``snapshots/commit=<id>``, and reads then take the newest complete snapshot
+plus only the commits after it, which partition pruning selects without
+listing the older ones' data. Older commits stay in place, so a compaction
+interrupted at any point leaves a readable, unchanged table.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.operators.upsert import ORDER_COLUMNS, latest_by_key, set_aside
@@ -52,9 +59,34 @@ class KeyedTable:
         self.spark.createDataFrame([], full).write.mode("ignore").partitionBy(COMMIT).parquet(path)
         return self.spark.read.schema(full).parquet(path)
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/snapshots"
+
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
+        snaps = self._read(self.snapshots_path, self.schema)
+        if before is not None:
+            snaps = snaps.where(F.col(COMMIT) < before)
+        return snaps.agg(F.max(COMMIT).alias("last")).first()["last"]
+
+    def _from_snapshot(self, upto: int | None = None) -> DataFrame:
+        commits = self._read(self.commits_path, self.schema)
+        if upto is not None:
+            commits = commits.where(F.col(COMMIT) <= upto)
+        base = self._latest_snapshot(before=None if upto is None else upto + 1)
+        if base is None:
+            return commits
+        snapshot = self._read(self.snapshots_path, self.schema).where(F.col(COMMIT) == base)
+        return snapshot.unionByName(commits.where(F.col(COMMIT) > base))
+
     def read(self) -> DataFrame:
-        """Current table: the newest row per key over all commits."""
-        return latest_by_key(self._read(self.commits_path, self.schema), self.key, self.columns, self.order)
+        """Current table: the newest row per key over the latest snapshot and later commits."""
+        return latest_by_key(self._from_snapshot(), self.key, self.columns, self.order)
+
+    def compact(self, commit_id: int) -> None:
+        """Write the table as of ``commit_id`` (every commit up to it applied) as a snapshot."""
+        upto = latest_by_key(self._from_snapshot(commit_id), self.key, self.columns, self.order)
+        upto.write.mode("overwrite").parquet(f"{self.snapshots_path}/{COMMIT}={commit_id:020d}")
 
     def set_aside_rows(self) -> DataFrame:
         """Rows that were not applied because their key was NULL."""

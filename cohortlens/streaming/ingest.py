@@ -35,16 +35,21 @@ def start_upsert_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start merging ``stream`` into ``table``; progress is kept in ``checkpoint``.
 
     With ``available_now`` the query processes what has arrived, in as many
     batches as the source limits allow, and stops; otherwise it runs with
-    ``processing_time`` triggers until stopped.
+    ``processing_time`` triggers until stopped. With ``compact_every`` the
+    table is compacted after every that many batches, which keeps reads
+    bounded however long the stream runs.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if query_name:
@@ -56,9 +61,10 @@ def start_upsert_stream(
     return writer.start()
 
 
-def run_upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
+def run_upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
+                      compact_every: int | None = None) -> DataFrame:
     """Process every line available now, then return the current table."""
-    query = start_upsert_stream(stream, table, checkpoint, available_now=True)
+    query = start_upsert_stream(stream, table, checkpoint, available_now=True, compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -153,3 +153,29 @@ def test_empty_result_keeps_header(spark, scratch_dir):
     write_csv(df, f"{scratch_dir}/empty", single_file=True)
     text = "".join(open(f).read() for f in glob.glob(f"{scratch_dir}/empty/*.csv"))
     assert text.strip() == "population,p_adj"
+
+
+def test_compaction_keeps_the_table(spark, scratch_dir):
+    lines = _lines(spark)
+    table = ingest.samples_table(spark, f"{scratch_dir}/samples")
+    table.merge(lines.where(F.col("delivery_id") == 1), 0)
+    table.merge(lines.where(F.col("delivery_id") == 2), 1)
+    table.compact(1)
+    table.compact(1)
+    table.merge(lines.where(F.col("delivery_id") == 3), 2)
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
+    table.compact(2)
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
+
+
+def test_stream_with_compaction(spark, scratch_dir):
+    source = f"{scratch_dir}/inbox"
+    lines = _lines(spark)
+    for d in (1, 2, 3):
+        lines.where(F.col("delivery_id") == d).coalesce(1).write.parquet(f"{source}/d{d}")
+    root = f"{scratch_dir}/samples"
+    table = ingest.samples_table(spark, root)
+    stream = delivered_stream(spark, f"{source}/*", max_files_per_trigger=1)
+    result = run_upsert_stream(stream, table, f"{root}/_progress", compact_every=2)
+    assert {r.sample: r.b_cell for r in result.collect()} == EXPECTED
+    assert spark.read.parquet(f"{root}/snapshots").select("commit").distinct().count() == 1

@@ -69,25 +69,30 @@ def _count_csv(spark: SparkSession, path: str) -> int:
     return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
 
 
-def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
-                       condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
-                       sample_type: str = DEFAULT_COHORT["sample_type"], alpha: float = 0.05,
-                       on_violation: str = "report") -> DataFrame:
-    """Run all four stages for one cohort into ``out``; returns ``(output_name, row_count)``."""
-    out = out or fresh_folder(spark, "trial-analysis")
-
-    def loc(name: str) -> str:
-        return table_location(out, name)
-
-    loaded = {r["table_name"]: r["row_count"] for r in load_trial_into(spark, folder, out, on_violation).collect()}
+def frequency_stage(samples: DataFrame, out: str) -> int:
+    """Check totals, then write the frequency table ordered by sample and population.
 
-    subjects, samples = read_loaded(spark, out)
+    Raises before writing when any total is 0 or less. Returns the row count written.
+    """
     composition.assert_positive_totals(samples)
     freq = composition.long_frequencies(samples, ("sample",), POPULATIONS, "null")
-    replace_table(freq.orderBy(F.col("sample").asc_nulls_first(), composition.population_order()), loc("frequencies"))
+    ordered = freq.orderBy(F.col("sample").asc_nulls_first(), composition.population_order())
+    replace_table(ordered, table_location(out, "frequencies"))
+    return samples.sparkSession.read.parquet(table_location(out, "frequencies")).count()
+
+
+def comparison_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
+                     alpha: float = 0.05) -> dict[str, int]:
+    """Write statistics and significant rows (CSV), box summaries and per-population chart datasets.
+
+    Reads the frequency table the frequency stage wrote. Returns row counts per output.
+    """
+    spark = subjects.sparkSession
 
-    crit = {"condition": condition, "treatment": treatment, "sample_type": sample_type}
-    pairs = cohort.cohort_samples(subjects, samples, crit)
+    def loc(name: str) -> str:
+        return table_location(out, name)
+
+    pairs = cohort.cohort_samples(subjects, samples, cohort_criteria)
     stored = spark.read.parquet(loc("frequencies")).select("sample", "population", "percentage")
     cohort_freq = materialize(
         stored.join(pairs, "sample").select("sample", "population", "percentage", "response", DAY)
@@ -99,24 +104,46 @@ def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
     write_csv(sig, loc("significant"), single_file=True)
     box_input = cohort_freq.where(F.col(DAY).isNotNull())
     replace_table(boxplot.box_summary(box_input, BOX_KEYS, "percentage"), loc("box_summary"))
-    points = box_input.where(boxplot.valid_number("percentage"))
-    write_chart_datasets(points, loc("chart_points"))
-
-    base = cohort.baseline_subset(subjects, samples, {**crit, DAY: 0})
-    write_csv(base, loc("baseline"))
-    base_back = read_csv(spark, loc("baseline"), base.schema, multiline=True)
-    for name, cols, by in (("samples_per_project", ["project", "sample"], "project"),
-                           ("subjects_by_response", ["subject", "response"], "response"),
-                           ("subjects_by_sex", ["subject", "sex"], "sex")):
-        write_csv(cohort.distinct_count_by(base_back, cols, by), loc(name), single_file=True)
-
-    counts = dict(loaded)
-    counts["frequencies"] = spark.read.parquet(loc("frequencies")).count()
-    counts["box_summary"] = spark.read.parquet(loc("box_summary")).count()
-    counts["chart_points"] = spark.read.json(loc("chart_points")).count()
-    for name in ("statistics", "significant", "baseline", "samples_per_project",
-                 "subjects_by_response", "subjects_by_sex"):
-        counts[name] = _count_csv(spark, loc(name))
+    write_chart_datasets(box_input.where(boxplot.valid_number("percentage")), loc("chart_points"))
+    return {
+        "statistics": _count_csv(spark, loc("statistics")),
+        "significant": _count_csv(spark, loc("significant")),
+        "box_summary": spark.read.parquet(loc("box_summary")).count(),
+        "chart_points": spark.read.json(loc("chart_points")).count(),
+    }
+
+
+BREAKDOWNS = (
+    ("samples_per_project", ["project", "sample"], "project"),
+    ("subjects_by_response", ["subject", "response"], "response"),
+    ("subjects_by_sex", ["subject", "sex"], "sex"),
+)
+
+
+def subset_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
+                 day: int = 0) -> dict[str, int]:
+    """Write the baseline subset and its three breakdowns as headed CSV; returns row counts."""
+    spark = subjects.sparkSession
+    base = cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day})
+    write_csv(base, table_location(out, "baseline"))
+    base_back = read_csv(spark, table_location(out, "baseline"), base.schema, multiline=True)
+    for name, cols, by in BREAKDOWNS:
+        write_csv(cohort.distinct_count_by(base_back, cols, by), table_location(out, name), single_file=True)
+    return {name: _count_csv(spark, table_location(out, name)) for name in ("baseline", *[b[0] for b in BREAKDOWNS])}
+
+
+def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
+                       condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
+                       sample_type: str = DEFAULT_COHORT["sample_type"], alpha: float = 0.05,
+                       on_violation: str = "report") -> DataFrame:
+    """Run all four stages for one cohort into ``out``; returns ``(output_name, row_count)``."""
+    out = out or fresh_folder(spark, "trial-analysis")
+    counts = {r["table_name"]: r["row_count"] for r in load_trial_into(spark, folder, out, on_violation).collect()}
+    subjects, samples = read_loaded(spark, out)
+    counts["frequencies"] = frequency_stage(samples, out)
+    criteria = {"condition": condition, "treatment": treatment, "sample_type": sample_type}
+    counts.update(comparison_stage(subjects, samples, out, criteria, alpha))
+    counts.update(subset_stage(subjects, samples, out, criteria))
     return spark.createDataFrame([(n, int(counts[n])) for n in OUTPUTS], "output_name string, row_count long")
 
 

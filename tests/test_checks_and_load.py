@@ -142,3 +142,39 @@ def test_load_fail_setting_writes_nothing(spark, scratch_dir):
     import os
 
     assert not os.path.exists(out)
+
+
+def _write_tables(spark, folder, flat):
+    flat.write.mode("overwrite").parquet(f"{folder}/cell_counts.parquet")
+    for field, names in (("condition", ["melanoma"]), ("treatment", ["miraclib", "none"]), ("sample_type", ["PBMC"])):
+        spark.createDataFrame([(n,) for n in names], LOOKUP_SCHEMA).write.mode("overwrite").parquet(
+            f"{folder}/{field}_ref.parquet")
+
+
+def test_full_run_stops_before_frequencies_on_zero_total(spark, scratch_dir):
+    import os
+
+    from cohortlens.plans.pipeline import run_trial_analysis
+
+    zeros = {c: 0 for c in ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")}
+    tables, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    _write_tables(spark, tables, _flat(spark, {}, {"sample": "sample2", **zeros}))
+    with pytest.raises(ValueError, match="total_count"):
+        run_trial_analysis(spark, tables, out)
+    assert os.path.exists(f"{out}/samples") and not os.path.exists(f"{out}/frequencies")
+
+
+def test_full_run_rerun_replaces_outputs_and_keeps_lookups(spark, scratch_dir):
+    from cohortlens.plans.pipeline import run_trial_analysis
+
+    tables, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    rows = [{"sample": f"sample{i}", "subject": f"sbj{i}", "response": "yes" if i % 2 else "no",
+             "b_cell": 10 + i} for i in range(12)]
+    _write_tables(spark, tables, _flat(spark, *rows))
+    first = {r.output_name: r.row_count for r in run_trial_analysis(spark, tables, out).collect()}
+    assert first["statistics"] == 5 and first["frequencies"] == 60 and first["baseline"] == 12
+    _write_tables(spark, tables, _flat(spark, *rows[:4], {"sample": "sample99", "subject": "sbj99", "condition": "melanomaa"}))
+    second = {r.output_name: r.row_count for r in run_trial_analysis(spark, tables, out).collect()}
+    assert second["samples"] == 5 and second["frequencies"] == 25 and second["baseline"] == 4
+    names = {r.name for r in spark.read.parquet(f"{out}/condition_ref").collect()}
+    assert names == {"melanoma", "melanomaa"}

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import materialized_small
 from cohortlens.operators.ranking import (
-    DEFAULT_RESOLUTION,
     cumulative_below,
     null_safe_keys,
     restore_keys,
@@ -39,7 +38,7 @@ def box_summary(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    resolution: float = DEFAULT_RESOLUTION,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``keys, n, q1, median, q3, lower_whisker, upper_whisker, outliers`` per group.
 
@@ -48,7 +47,7 @@ def box_summary(
     rows = df.where(valid_number(value)).select(*keys, value)
     rows, safe = null_safe_keys(rows, keys)
     hist = materialize(rows.groupBy(*safe, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = cumulative_below(hist, safe, value, ["_c"], resolution)
+    ranked = cumulative_below(hist, safe, value, ["_c"], partitions)
     n = F.col("_c_total")
     picks = []
     for name, p in QUANTILES.items():

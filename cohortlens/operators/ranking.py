@@ -6,14 +6,18 @@ whole group (possibly a third of the data) into one task. Instead:
 
 1. The caller aggregates rows into a value histogram (distinct values with
    weights), so repeated values never travel more than once per task.
-2. Values are cut into fine buckets by a monotone function of the value.
-   A window partitioned by (group, bucket) gives each value the weight below
-   it inside its bucket; these windows are small and spread over all tasks.
-3. Bucket totals (one row per group and bucket) get a running sum per group,
-   the weight in all lower buckets, which is joined back on (group, bucket).
-
-The bucket width bounds the per-bucket window; the bucket table is bounded by
-(value range / width) per group, independent of the number of rows.
+2. The histogram is range-partitioned on (group, value). Spark's range
+   partitioner samples the data to choose boundaries of balanced size, so
+   each range partition is one bucket: a contiguous run of values of at
+   most a few groups, however the values are clumped. The partition id is
+   therefore a monotone bucket number within every group.
+3. A window partitioned by (group, bucket) gives each value the weight below
+   it inside its bucket; bucket totals (one row per group and bucket, at most
+   groups x partitions rows) get a running sum per group, the weight in all
+   lower buckets, which is joined back on (group, bucket).
+
+The bucketed histogram is written to the checkpoint folder once, so both
+passes see the same buckets even if a task is retried.
 """
 
 from __future__ import annotations
@@ -23,11 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
+
 BUCKET = "_bucket"
-# Buckets per unit of value: percentages in [0, 100] give at most 100,000 buckets per group.
-DEFAULT_RESOLUTION = 1000.0
-_CLAMP = 1e15
-_NULL_BUCKET = -(2**62)
 
 
 def valid_number(c: str | Column) -> Column:
@@ -36,10 +38,17 @@ def valid_number(c: str | Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def bucket_of(value: str, resolution: float = DEFAULT_RESOLUTION) -> Column:
-    """Monotone bucket number of a value: floor(clamped value * resolution); NULL values go below all."""
-    clamped = F.least(F.greatest(F.col(value), F.lit(-_CLAMP)), F.lit(_CLAMP))
-    return F.coalesce(F.floor(clamped * F.lit(resolution)).cast("long"), F.lit(_NULL_BUCKET))
+def range_buckets(hist: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """``hist`` with ``_bucket``: its range partition on (keys, value), materialised.
+
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``, the size a
+    deployment already chose for its large shuffles.
+    """
+    spark = hist.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc() for k in keys] + [F.col(value).asc_nulls_first()]
+    ranged = hist.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id().cast("long"))
+    return materialize(ranged)
 
 
 def cumulative_below(
@@ -47,7 +56,7 @@ def cumulative_below(
     keys: Sequence[str],
     value: str,
     weights: Sequence[str],
-    resolution: float = DEFAULT_RESOLUTION,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``<w>_below`` (weight of smaller values) and ``<w>_total`` (group weight) per weight.
 
@@ -56,10 +65,10 @@ def cumulative_below(
     new ones.
     """
     keys = list(keys)
-    h = hist.withColumn(BUCKET, bucket_of(value, resolution))
+    h = range_buckets(hist, keys, value, partitions)
     in_bucket = Window.partitionBy(*keys, BUCKET)
-    before = in_bucket.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    h = h.select(
+    before = in_bucket.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    local = h.select(
         "*",
         *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_{w}_local") for w in weights],
     )
@@ -72,7 +81,7 @@ def cumulative_below(
         *[F.coalesce(F.sum(f"_{w}_bucket").over(lower), F.lit(0)).alias(f"_{w}_offset") for w in weights],
         *[F.sum(f"_{w}_bucket").over(whole).alias(f"{w}_total") for w in weights],
     )
-    out = h.join(offsets, [*keys, BUCKET], "inner")
+    out = local.join(offsets, [*keys, BUCKET], "inner")
     return out.select(
         *hist.columns,
         BUCKET,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.columns import erfc
 from cohortlens.operators.joins import materialized_small
-from cohortlens.operators.ranking import DEFAULT_RESOLUTION, cumulative_below, valid_number
+from cohortlens.operators.ranking import cumulative_below, valid_number
 from cohortlens.schema import ARMS
 from cohortlens.session import materialize
 
@@ -100,7 +100,7 @@ def mann_whitney(
     arm: str,
     arms: Sequence[str] = ARMS,
     tests: DataFrame | None = None,
-    resolution: float = DEFAULT_RESOLUTION,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One Mann-Whitney U test per group of ``keys``: arm 1 ``arms[0]`` against arm 2 ``arms[1]``.
 
@@ -125,7 +125,7 @@ def mann_whitney(
         .groupBy(*keys, value)
         .agg(F.count_if(F.col("_arm") == arm1).alias("_a"), F.count_if(F.col("_arm") == arm2).alias("_b"))
     )
-    ranked = cumulative_below(materialize(hist), keys, value, ["_b"], resolution)
+    ranked = cumulative_below(materialize(hist), keys, value, ["_b"], partitions)
     t = (F.col("_a") + F.col("_b")).cast("double")
     per_test = ranked.groupBy(*keys).agg(
         F.sum("_a").alias("n1"),

@@ -37,7 +37,7 @@ values = st.lists(st.integers(min_value=0, max_value=30).map(lambda v: v / 4), m
 def test_rank_statistic_matches_pairwise_count(spark, arm1, arm2, partitions):
     rows = [("g", "no", v) for v in arm1] + [("g", "yes", v) for v in arm2]
     df = spark.createDataFrame(rows, "grp string, response string, value double").repartition(partitions)
-    row = ranktest.mann_whitney(df, ["grp"], "value", "response", resolution=0.5).collect()[0]
+    row = ranktest.mann_whitney(df, ["grp"], "value", "response", partitions=partitions).collect()[0]
     u1 = sum((b < a) + 0.5 * (b == a) for a in arm1 for b in arm2)
     assert (row.n1, row.n2, row.u1) == (len(arm1), len(arm2), u1)
     assert 0.0 <= row.p_value <= 1.0

@@ -93,7 +93,7 @@ def test_rank_test_independent_of_partitioning_and_buckets(spark):
     df = spark.createDataFrame(rows, "grp string, response string, value double")
     ref = sorted(ranktest.mann_whitney(df, ["grp"], "value", "response").collect())
     coarse = sorted(ranktest.mann_whitney(df.repartition(13), ["grp"], "value", "response",
-                                          resolution=0.5).collect())
+                                          partitions=3).collect())
     assert ref == coarse
     for row in ref:
         vals = [r for r in rows if r[0] == row.grp]
@@ -162,7 +162,7 @@ def test_box_summary_random_groups_and_points(spark):
     rows = [(rnd.choice(["a", "b", None]), float(rnd.randint(0, 50)) + rnd.choice([0.0, 0.25])) for _ in range(2000)]
     rows += [("a", 1000.0), ("b", -500.0)]
     df = spark.createDataFrame(rows, "grp string, value double")
-    summary = boxplot.box_summary(df.repartition(7), ["grp"], "value", resolution=0.1)
+    summary = boxplot.box_summary(df.repartition(7), ["grp"], "value", partitions=5)
     points = boxplot.box_points(df, summary, ["grp"], "value")
     flagged = {}
     for r in points.collect():

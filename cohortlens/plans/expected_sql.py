@@ -13,10 +13,10 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have expected SQL."""
     return sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The expected SQL of job ``name``."""
     return (SQL_FOLDER / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference results against Spark results, as multisets."""
+"""Comparison helpers: DuckDB expected results against Spark results, as multisets."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns exactly the rows the SQL states, at two scales and on odd data."""
+"""Every job with expected SQL returns exactly the rows the SQL states, at two scales and on odd data."""
 
 from __future__ import annotations
 
 import pytest
 
 from cohortlens.plans import ingest, load, pipeline, trial
-from cohortlens.plans.reference_sql import names, reference_sql
+from cohortlens.plans.expected_sql import names, expected_sql
 from tests.helpers import assert_same_rows, duck, round_floats, spark_rows
 
 JOBS = {
@@ -26,7 +26,7 @@ JOBS = {
 # values; which of them wins is open, so the newest-line SQL states no single answer there.
 OPEN_TIES = {"upsert_samples", "upsert_subjects", "stream_load_samples", "stream_load_subjects",
              "stream_relative_frequencies"}
-# p-values are compared to 12 decimal places: the reference SQL evaluates erfc by its power series.
+# p-values are compared to 12 decimal places: the expected SQL evaluates erfc by its power series.
 P_VALUE_JOBS = {"rank_test_details", "responder_comparison", "significant_results", "significant_strict",
                 "all_cohort_comparisons"}
 
@@ -40,18 +40,18 @@ def _compare(actual, expected, name):
 
 @pytest.mark.parametrize("name", names())
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     if scale == "odd" and name in OPEN_TIES:
         pytest.skip("ties between newest lines are open on these tables")
     folder = f"{data_root}/{scale}"
-    expected = duck(reference_sql(name), folder)
+    expected = duck(expected_sql(name), folder)
     actual = spark_rows(JOBS[name](spark, folder))
     _compare(actual, expected, name)
 
 
 @pytest.mark.parametrize("name", ["responder_comparison", "relative_frequencies", "trial_violations",
                                   "responder_box_summary", "baseline_subset"])
-def test_job_matches_reference_sql_sf001(spark, sf001, name):
+def test_job_matches_expected_sql_sf001(spark, sf001, name):
     if name not in names():
-        pytest.skip("no reference SQL")
-    _compare(spark_rows(JOBS[name](spark, sf001)), duck(reference_sql(name), sf001), name)
+        pytest.skip("no expected SQL")
+    _compare(spark_rows(JOBS[name](spark, sf001)), duck(expected_sql(name), sf001), name)

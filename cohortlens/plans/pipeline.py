@@ -97,10 +97,9 @@ def comparison_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_c
     cohort_freq = materialize(
         stored.join(pairs, "sample").select("sample", "population", "percentage", "response", DAY)
     )
-    stats = comparison_from_frequencies(cohort_freq)
+    stats = materialize(comparison_from_frequencies(cohort_freq))
     write_csv(stats, loc("statistics"), single_file=True)
-    stats_back = read_csv(spark, loc("statistics"), _stats_schema(), multiline=False)
-    sig = ranktest.significant(stats_back, alpha).orderBy(composition.population_order(), F.col(DAY))
+    sig = ranktest.significant(stats, alpha).orderBy(composition.population_order(), F.col(DAY))
     write_csv(sig, loc("significant"), single_file=True)
     box_input = cohort_freq.where(F.col(DAY).isNotNull())
     replace_table(boxplot.box_summary(box_input, BOX_KEYS, "percentage"), loc("box_summary"))
@@ -124,11 +123,10 @@ def subset_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_crite
                  day: int = 0) -> dict[str, int]:
     """Write the baseline subset and its three breakdowns as headed CSV; returns row counts."""
     spark = subjects.sparkSession
-    base = cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day})
+    base = materialize(cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day}))
     write_csv(base, table_location(out, "baseline"))
-    base_back = read_csv(spark, table_location(out, "baseline"), base.schema, multiline=True)
     for name, cols, by in BREAKDOWNS:
-        write_csv(cohort.distinct_count_by(base_back, cols, by), table_location(out, name), single_file=True)
+        write_csv(cohort.distinct_count_by(base, cols, by), table_location(out, name), single_file=True)
     return {name: _count_csv(spark, table_location(out, name)) for name in ("baseline", *[b[0] for b in BREAKDOWNS])}
 
 
@@ -145,12 +143,3 @@ def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
     counts.update(comparison_stage(subjects, samples, out, criteria, alpha))
     counts.update(subset_stage(subjects, samples, out, criteria))
     return spark.createDataFrame([(n, int(counts[n])) for n in OUTPUTS], "output_name string, row_count long")
-
-
-def _stats_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("population", T.StringType(), True),
-        T.StructField(DAY, T.LongType(), True),
-        T.StructField("p_value", T.DoubleType(), True),
-        T.StructField("p_adj", T.DoubleType(), True),
-    ])

@@ -238,6 +238,39 @@ def cohort_overview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def subject_timecourse(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                       treatment: str = DEFAULT_COHORT["treatment"],
+                       sample_type: str = DEFAULT_COHORT["sample_type"]) -> DataFrame:
+    """Per cohort subject and population, the change in mean relative frequency from day 0 to each later day.
+
+    Means are over the subject's valid percentages at a day (repeats count);
+    a subject with two responses is followed once per response. Only days
+    after 0 at which the subject also has a day-0 value give a row. Means are
+    aggregated per (subject, response, population, day) first, so a subject
+    with many samples becomes a few rows before the day-0 join.
+    """
+    subjects, samples = _split(spark, folder)
+    pairs = cohort.subject_samples(subjects, samples, _cohort(condition, treatment, sample_type),
+                                   ("subject", "response"), ("subject", "sample", DAY))
+    wide = samples.where(F.col("sample").isNotNull()).select("sample", *POPULATIONS)
+    joined = wide.join(pairs.where(F.col(DAY).isNotNull()), "sample")
+    freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null", keep=("subject", "response", DAY))
+    means = (
+        freq.where(boxplot.valid_number("percentage"))
+        .groupBy("subject", "response", "population", DAY)
+        .agg(F.avg("percentage").alias("percentage"))
+    )
+    base = means.where(F.col(DAY) == 0).select(
+        "subject", "response", "population", F.col("percentage").alias("baseline_percentage"))
+    later = means.where(F.col(DAY) > 0)
+    cond = [later["subject"] == base["subject"], later["response"].eqNullSafe(base["response"]),
+            later["population"] == base["population"]]
+    return later.join(base, cond, "inner").select(
+        later["subject"], later["response"], later["population"], later[DAY], "baseline_percentage",
+        later["percentage"], (later["percentage"] - F.col("baseline_percentage")).alias("change"),
+    )
+
+
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, new lines, repeated lines and distinct samples per delivered file."""
     return deliveries.delivery_summary(read_delivered(spark, folder))

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import has_ascii_prefix
+from cohortlens.operators.joins import MAX_BROADCAST_ROWS
 from cohortlens.schema import DAY, POPULATIONS, VIOLATION_SCHEMA
+from cohortlens.session import materialize
 
 SUBJECT_REQUIRED = ("project", "condition", "age", "sex", "treatment")
 SAMPLE_REQUIRED = ("subject", "sample_type", DAY, *POPULATIONS)
@@ -191,16 +193,23 @@ def check_primary_key(subjects: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, child_column: str, parent_values: DataFrame) -> DataFrame:
+def orphans(child: DataFrame, child_column: str, parent_values: DataFrame,
+            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``child_column`` is not among ``parent_values.name``.
 
-    The distinct child values are matched first (a hot value becomes one
-    row), and only the few missing values are joined back to the rows.
+    The parent's distinct names are materialised and counted. Up to
+    ``max_broadcast_rows`` they are broadcast into one anti-join pass over
+    the child. Beyond that, the distinct child values are matched first (a
+    hot value becomes one row) and only the few missing values are joined
+    back to the rows.
     """
-    present = child.where(F.col(child_column).isNotNull()).select(F.col(child_column).alias("name")).distinct()
-    missing = present.join(parent_values.where(F.col("name").isNotNull()).select("name").distinct(),
-                           "name", "left_anti")
-    return child.join(missing.withColumnRenamed("name", child_column), child_column, "left_semi")
+    parent = materialize(parent_values.where(F.col("name").isNotNull()).select("name").distinct())
+    rows = child.where(F.col(child_column).isNotNull())
+    if parent.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(parent), rows[child_column] == parent["name"], "left_anti")
+    present = rows.select(F.col(child_column).alias("name")).distinct()
+    missing = present.join(parent, "name", "left_anti")
+    return rows.join(missing.withColumnRenamed("name", child_column), child_column, "left_semi")
 
 
 def check_foreign_key(subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

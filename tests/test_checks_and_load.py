@@ -178,3 +178,13 @@ def test_full_run_rerun_replaces_outputs_and_keeps_lookups(spark, scratch_dir):
     assert second["samples"] == 5 and second["frequencies"] == 25 and second["baseline"] == 4
     names = {r.name for r in spark.read.parquet(f"{out}/condition_ref").collect()}
     assert names == {"melanoma", "melanomaa"}
+
+
+def test_orphans_same_either_way(spark):
+    flat = _flat(spark, {}, {"sample": "sample2", "subject": "sbj2"}, {"sample": "sample3", "subject": "sbj3"},
+                 {"sample": "sample4", "subject": None})
+    samples = normalize.extract_samples(flat)
+    parents = spark.createDataFrame([("sbj1",), (None,), ("sbj3",)], LOOKUP_SCHEMA)
+    small = {r.sample for r in quality.orphans(samples, "subject", parents).collect()}
+    large = {r.sample for r in quality.orphans(samples, "subject", parents, max_broadcast_rows=0).collect()}
+    assert small == large == {"sample2"}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import materialized_small
 from cohortlens.schema import FLAT_COLUMNS
 
 DELIVERY_KEYS = ("delivery_id", "source_file")
@@ -34,3 +35,26 @@ def delivery_summary(delivered: DataFrame) -> DataFrame:
     return out.select(
         *DELIVERY_KEYS, "lines", new.alias("new_lines"), (F.col("lines") - new).alias("repeated_lines"), "samples"
     )
+
+
+def delivery_violations(delivered: DataFrame, violations: DataFrame) -> DataFrame:
+    """Delivered lines per file, rule and table whose subject or sample breaks that rule.
+
+    ``violations`` are rows of ``(rule, table_name, key_value, column_name)``;
+    a line counts once per (rule, table) however many columns fail. NULL keys
+    match lines with a NULL id. The violation keys are materialised and
+    broadcast when their count is proven small, so even a subject that
+    carries a large share of all lines costs no skewed shuffle.
+    """
+    keys = violations.select("rule", "table_name", "key_value").distinct()
+    lines = delivered.select(*DELIVERY_KEYS, "subject", "sample")
+    parts = []
+    for table, column in (("subjects", "subject"), ("samples", "sample")):
+        bad = materialized_small(keys.where(F.col("table_name") == table))
+        parts.append(
+            lines.join(bad, lines[column].eqNullSafe(bad["key_value"]), "inner")
+            .select(*DELIVERY_KEYS, "rule", "table_name")
+        )
+    return parts[0].unionByName(parts[1]).groupBy(*DELIVERY_KEYS, "rule", "table_name").agg(
+        F.count(F.lit(1)).alias("lines")
+    )

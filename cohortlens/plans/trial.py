@@ -276,6 +276,13 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_summary(read_delivered(spark, folder))
 
 
+def delivery_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per delivered file, rule and table whose subject or sample breaks the rule."""
+    subjects, samples = _split(spark, folder)
+    report = quality.violations(subjects, samples, _curated(spark, folder))
+    return deliveries.delivery_violations(read_delivered(spark, folder), report)
+
+
 # Box plots -------------------------------------------------------------------
 
 

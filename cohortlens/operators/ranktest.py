@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,39 +31,77 @@ from cohortlens.session import materialize
 
 # The exact test is used when the smaller arm has at most this many values.
 EXACT_MAX_ARM = 8
-# Work bound of the exact distribution (smaller arm x statistic); beyond it the normal method is used.
-EXACT_MAX_WORK = 50_000_000
 
 
 def _exact_kernel():
     """Build the exact p-value function as a closure, so Spark ships it by value to Python workers."""
+    from fractions import Fraction
+    from itertools import combinations
+
+    tables = {}
+
+    def cumulative_partitions(m: int):
+        """P(x): arrangements with U <= x when the larger arm is unbounded (parts of size <= m).
+
+        P is a quasi-polynomial of degree m with period L = lcm(1..m): on each
+        residue class modulo L it is a polynomial, so a table up to (m + 1) L
+        plus exact Lagrange interpolation gives P(x) for any x.
+        """
+        if m not in tables:
+            period = math.lcm(*range(1, m + 1))
+            size = period * (m + 1)
+            counts = [0] * size
+            counts[0] = 1
+            for part in range(1, m + 1):
+                for j in range(part, size):
+                    counts[j] += counts[j - part]
+            running, total = [], 0
+            for c in counts:
+                total += c
+                running.append(total)
+            tables[m] = (period, running)
+        period, running = tables[m]
+
+        def value(x: int) -> int:
+            if x < 0:
+                return 0
+            if x < len(running):
+                return running[x]
+            r = x % period
+            xs = [r + t * period for t in range(m + 1)]
+            result = Fraction(0)
+            for i, xi in enumerate(xs):
+                term = Fraction(running[xi])
+                for j, xj in enumerate(xs):
+                    if j != i:
+                        term *= Fraction(x - xj, xi - xj)
+                result += term
+            return int(result)
+
+        return value
 
     def exact_p_value(n1: int, n2: int, u1: float) -> float:
         """Two-sided exact p-value of U for arms of sizes n1, n2 without ties.
 
-        The counts c_j of arrangements with U = j are the coefficients of the
-        Gaussian binomial prod_{i=1..m} (1 - q^(k+i)) / (1 - q^i), m = min, k = max.
+        The counts c_j of arrangements with U = j are the coefficients of
+        prod_{i=1..m} (1 - q^(k+i)) / (1 - q^i), m = min(n1, n2), k = max(n1, n2).
+        Expanding the numerator over subsets S of {1..m} gives
+        sum_{j <= u} c_j = sum_S (-1)^|S| P(u - |S| k - sum(S)), and
         p = min(1, 2 * sum_{j <= u} c_j / C(m + k, m)) with u = min(U1, n1 n2 - U1).
+        All counts are exact integers, whatever the arm sizes.
         """
         m, k = min(n1, n2), max(n1, n2)
         u = int(math.floor(min(u1, n1 * n2 - u1) + 1e-9))
         if u < 0:
             return 0.0
-        size = u + 1
-        c = np.zeros(size, dtype=np.float64)
-        c[0] = 1.0
-        for i in range(1, m + 1):
-            # Divide by (1 - q^i): a running sum with stride i.
-            pad = (-size) % i
-            block = np.concatenate([c, np.zeros(pad)]).reshape(-1, i)
-            c = np.cumsum(block, axis=0).reshape(-1)[:size]
-        for i in range(1, m + 1):
-            # Multiply by (1 - q^(k+i)), truncated at degree u.
-            shift = k + i
-            if shift < size:
-                c[shift:] = c[shift:] - c[:-shift].copy()
-        total = float(math.comb(m + k, m))
-        return min(1.0, 2.0 * float(c.sum()) / total)
+        below = cumulative_partitions(m)
+        count = 0
+        for size in range(m + 1):
+            for subset in combinations(range(1, m + 1), size):
+                shift = size * k + sum(subset)
+                if shift <= u:
+                    count += (-1) ** size * below(u - shift)
+        return min(1.0, 2 * count / math.comb(m + k, m))
 
     def exact_p_series(n1: pd.Series, n2: pd.Series, u1: pd.Series) -> pd.Series:
         return pd.Series(
@@ -139,13 +176,7 @@ def mann_whitney(
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("long")
     testable = (n1 > 0) & (n2 > 0)
     u1 = F.when(testable, F.col("_u2x").cast("double") / F.lit(2.0))
-    u_small = F.least(u1, n1.cast("double") * n2.cast("double") - u1)
-    exact = (
-        testable
-        & (F.least(n1, n2) <= EXACT_MAX_ARM)
-        & (F.col("_ties") == 0)
-        & (F.least(n1, n2) * (u_small + F.lit(1.0)) <= F.lit(float(EXACT_MAX_WORK)))
-    )
+    exact = testable & (F.least(n1, n2) <= EXACT_MAX_ARM) & (F.col("_ties") == 0)
     stats = per_test.select(
         *keys,
         n1.alias("n1"),

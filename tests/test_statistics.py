@@ -200,3 +200,27 @@ def test_population_label(spark):
     df = spark.createDataFrame([(n,) for n in names], "p string")
     got = [r.label for r in df.select(population_label(F.col("p")).alias("label")).collect()]
     assert got == ["B Cell", "CD8 T-Cell", "CD4 T-Cell", "NK Cell", "Monocyte"]
+
+
+def _dense_exact_p(m, k, u):
+    """Exact p by expanding the full distribution of U up to u (slow, for checking)."""
+    c = [0] * (u + 1)
+    c[0] = 1
+    for i in range(1, m + 1):
+        for j in range(i, u + 1):
+            c[j] += c[j - i]
+    for i in range(1, m + 1):
+        for j in range(u, k + i - 1, -1):
+            c[j] -= c[j - k - i]
+    return min(1.0, 2 * sum(c) / math.comb(m + k, m))
+
+
+@pytest.mark.parametrize("m,k,u", [(8, 5000, 15000), (7, 3000, 9000), (3, 20000, 25000), (1, 50000, 100)])
+def test_exact_p_for_large_other_arm(m, k, u):
+    assert ranktest.exact_p_value(m, k, u) == pytest.approx(_dense_exact_p(m, k, u), rel=1e-12)
+
+
+def test_exact_p_huge_other_arm_is_fast_and_bounded():
+    p = ranktest.exact_p_value(8, 10**6, 10**5)
+    assert 0.0 < p < 1e-9
+    assert ranktest.exact_p_value(8, 10**6, 4 * 10**6) == 1.0

@@ -188,3 +188,23 @@ def test_orphans_same_either_way(spark):
     small = {r.sample for r in quality.orphans(samples, "subject", parents).collect()}
     large = {r.sample for r in quality.orphans(samples, "subject", parents, max_broadcast_rows=0).collect()}
     assert small == large == {"sample2"}
+
+
+def test_subject_timecourse_by_hand(spark, scratch_dir):
+    from cohortlens.plans import trial
+
+    rows = [
+        {"sample": "s1", "subject": "sbj1", "time_from_treatment_start": 0},                  # b_cell 10%
+        {"sample": "s2", "subject": "sbj1", "time_from_treatment_start": 7, "b_cell": 20,
+         "monocyte": 10},                                                                      # b_cell 20%
+        {"sample": "s3", "subject": "sbj1", "time_from_treatment_start": 7, "b_cell": 30,
+         "monocyte": 0},                                                                       # b_cell 30%
+        {"sample": "s4", "subject": "sbj2", "time_from_treatment_start": 7},                  # no day 0
+    ]
+    tables = f"{scratch_dir}/in"
+    _write_tables(spark, tables, _flat(spark, *rows))
+    got = {(r.subject, r.population, r.time_from_treatment_start): (r.baseline_percentage, r.percentage, r.change)
+           for r in trial.subject_timecourse(spark, tables).collect()}
+    assert set(k[0] for k in got) == {"sbj1"}
+    assert got[("sbj1", "b_cell", 7)] == pytest.approx((10.0, 25.0, 15.0))
+    assert len(got) == 5

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,26 +24,13 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder for intermediate tables and default outputs.
 
-    Jobs put lineage cuts and their default output folders there, never on a
-    machine-local path. A session in local mode without the setting gets a
-    fresh folder of its own, as in tests; any other session without it is an
-    error.
+    This is ``spark.checkpoint.dir``; where the cluster names none, a folder
+    in the SQL warehouse, which all executors share as well.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="cohortlens-checkpoints-")
-        if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-            )
-        sc.setCheckpointDir(configured)
-        found = sc.getCheckpointDir()
-    return found.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -53,12 +39,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and return a frame reading it.
+    """Write ``df`` once as Parquet in the shared folder and return a frame reading it.
 
-    Used where a plan would otherwise compute the same input several times
-    (Spark reuses a shuffle only when both consumers need the same columns).
-    The checkpoint is reliable storage, so a lost executor costs a re-read,
-    not a recomputation of the lineage.
+    Used where a plan would otherwise compute the same input several times, or
+    grow with every iteration. Later reads prune columns, know the table's size
+    (so Spark chooses joins by it) and survive the loss of any executor. The
+    folder is removed when the application ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "stage")
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import read_table, use_small_batches
@@ -118,19 +118,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_set("line").alias("lines"))
 
 
+def _without(text: Column, lines: Column) -> Column:
+    """The text without the lines at the places ``lines``; unchanged where that is NULL."""
+    rest = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(lines, i))
+    return F.when(lines.isNull(), text).otherwise(F.array_join(rest, "\n"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines; those that consist of nothing else are left out."""
-    found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_lines", i)), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest)
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("text", text)
-    return joined.where("_lines IS NULL OR trim(text) != ''").select(*docs.columns)
+    found = repeated_lines(docs)
+    whole = docs.select(F.struct("*").alias("doc"))
+    joined = whole.join(found, F.col("doc.doc_id") == found["doc_id"], "left").select(
+        "lines", F.col("doc").withField("text", _without(F.col("doc.text"), F.col("lines"))).alias("doc"))
+    return joined.where("lines IS NULL OR doc.text RLIKE '[^ \\\\s]'").select("doc.*")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, text, n_removed) for every document in ``folder``: its text without repeated lines."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    joined = docs.join(repeated_lines(docs), "doc_id", "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("lines", i)), "\n")
-    return joined.select("doc_id", F.when(F.col("lines").isNull(), F.col("text")).otherwise(rest).alias("text"),
-                         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed"))
+    return docs.join(repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", _without(F.col("text"), F.col("lines")).alias("text"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_removed"))

@@ -92,20 +92,24 @@ def _shared(a: Column, b: Column) -> Column:
     return F.coalesce(F.when(first > 0, first - 1).otherwise(F.size(same)), F.lit(0)).cast("int")
 
 
-def _extension(words: str) -> Column:
-    """Longest match of the list ``words`` with any other suffix of the same start: that with a sorted neighbour.
+def _extended(around: DataFrame, words: str, name: str) -> DataFrame:
+    """``around`` with column ``name``: the longest match of the list ``words`` with any suffix of the same start.
 
-    Suffixes that differ in the next word already match nothing further, so each next word is sorted by itself.
+    Sorted by these words, the best match stands next to a suffix. Suffixes that
+    differ in the next word match nothing further, so each next word is sorted by
+    itself; and equal lists are merged first, so copies do not gather in one task.
     """
     order = Window.partitionBy("gram", F.get(words, F.lit(0))).orderBy(words)
     beside = [_shared(F.col(words), f(words).over(order)) for f in (F.lag, F.lead)]
-    return F.greatest(*beside)
+    different = around.groupBy("gram", words).agg(F.count("*").alias("n")).select(
+        "gram", words, F.when(F.col("n") > 1, F.size(words)).otherwise(F.greatest(*beside)).alias(name))
+    return around.join(different, ["gram", words])
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, n_words, first_doc_id): passages of MIN_WORDS or more that other documents hold too.
 
-    ``start`` counts words from 0; ``first_doc_id`` is the least id of a document that holds a part of it.
+    Two shorter matches that overlap make up one passage. ``start`` counts words from 0; ``first_doc_id`` is the least id of a document that holds a part of it.
     """
     use_small_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -124,8 +128,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("at", "gram")).alias("places"))
     around = materialize(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
         _surroundings, "doc_id long, at int, gram long, after array<long>, before array<long>"))
-    after = around.select("doc_id", F.col("at").alias("b_at"), _extension("after").alias("right"))
-    before = around.select("doc_id", F.col("at").alias("a_at"), _extension("before").alias("left"))
+    after = _extended(around, "after", "right").select("doc_id", F.col("at").alias("b_at"), "right")
+    before = _extended(around, "before", "left").select("doc_id", F.col("at").alias("a_at"), "left")
     found = stretches.select("doc_id", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
     start = F.col("a_at") - F.col("left")
     found = found.join(before, ["doc_id", "a_at"]).join(after, ["doc_id", "b_at"]).select(

@@ -119,7 +119,8 @@ def _searcher(block: list[tuple[int, str]]):
 def matches(text: Column, items: DataFrame) -> Column:
     """The benchmark passages in ``text``: one entry per item found, with its distance and end."""
     use_small_batches(items.sparkSession)
-    found = [F.arrow_udf(_searcher(block), HITS)(text) for block in _blocks(items) if block]
+    # Declared nondeterministic, or Spark would search twice: once to filter and once for the result.
+    found = [F.arrow_udf(_searcher(block), HITS).asNondeterministic()(text) for block in _blocks(items) if block]
     return F.concat(*found) if found else F.array().cast(HITS)
 
 

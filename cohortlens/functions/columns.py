@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.schema import POPULATION_LABELS
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,8 +69,6 @@ def finite_or_null(c: str | Column) -> Column:
 
 
 def population_label(c: str | Column) -> Column:
-    """Display label of a population column name, e.g. ``cd8_t_cell`` to ``CD8 T-Cell``."""
-    words = F.initcap(F.regexp_replace(_col(c), "_", " "))
-    words = F.replace(words, F.lit("Cd"), F.lit("CD"))
-    words = F.replace(words, F.lit("T C"), F.lit("T-C"))
-    return F.replace(words, F.lit("Nk"), F.lit("NK"))
+    """Display label of a population, e.g. CD8 T-Cell for ``cd8_t_cell``; NULL for any other name."""
+    labels = F.create_map(*[F.lit(x) for pair in POPULATION_LABELS.items() for x in pair])
+    return labels[_col(c)]

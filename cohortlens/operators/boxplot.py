@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import materialized_small
 from cohortlens.operators.ranking import (
     cumulative_below,
     null_safe_keys,
@@ -71,7 +70,7 @@ def box_summary(
         (F.col("q3") + F.lit(WHISKER_REACH) * iqr).alias("_hi_fence"),
     )
     v = F.col(value)
-    fences = materialized_small(fences)
+    fences = materialize(fences)
     whiskers = hist.join(fences, safe, "inner").groupBy(*safe).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_lo_in"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_hi_in"),
@@ -97,7 +96,7 @@ def box_points(
 ) -> DataFrame:
     """Every valid point with ``is_outlier``: below its group's lower or above its upper whisker."""
     rows = df.where(valid_number(value)).select(*keys, *carry, value)
-    small = materialized_small(summary.select(*keys, "lower_whisker", "upper_whisker"))
+    small = materialize(summary.select(*keys, "lower_whisker", "upper_whisker"))
     cond = [rows[k].eqNullSafe(small[k]) for k in keys]
     joined = rows.join(small, cond, "inner")
     flag = (rows[value] < F.col("lower_whisker")) | (rows[value] > F.col("upper_whisker"))

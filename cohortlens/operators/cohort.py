@@ -77,9 +77,12 @@ def timepoints(pairs: DataFrame) -> DataFrame:
 def baseline_subset(subjects: DataFrame, samples: DataFrame, cohort: Mapping[str, object]) -> DataFrame:
     """Cohort samples with their subject's attributes, ordered by subject, project, sample."""
     out_columns = [*SUBJECT_COLUMNS, *[c for c in SAMPLE_COLUMNS if c != "subject"]]
-    rows = subject_samples(subjects, samples, cohort).select(*out_columns)
-    return rows.orderBy(F.col("subject").asc_nulls_first(), F.col("project").asc_nulls_first(),
-                        F.col("sample").asc_nulls_first())
+    return baseline_order(subject_samples(subjects, samples, cohort).select(*out_columns))
+
+
+def baseline_order(rows: DataFrame) -> DataFrame:
+    """Rows by subject, project and sample, NULL first."""
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in ("subject", "project", "sample")])
 
 
 def distinct_count_by(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import percentage, row_total
 from cohortlens.schema import POPULATIONS
 
-NONPOSITIVE_TOTAL_MESSAGE = "found sample(s) with total_count <= 0"
+NONPOSITIVE_TOTAL_MESSAGE = "every total_count must be above 0"
 
 
 def long_frequencies(

@@ -9,11 +9,15 @@ inside each task before any shuffle, and no line is joined back.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import materialized_small
+from cohortlens.functions import ascii_lower
 from cohortlens.schema import FLAT_COLUMNS
+from cohortlens.session import materialize
 
 DELIVERY_KEYS = ("delivery_id", "source_file")
 
@@ -42,19 +46,37 @@ def delivery_violations(delivered: DataFrame, violations: DataFrame) -> DataFram
 
     ``violations`` are rows of ``(rule, table_name, key_value, column_name)``;
     a line counts once per (rule, table) however many columns fail. NULL keys
-    match lines with a NULL id. The violation keys are materialised and
-    broadcast when their count is proven small, so even a subject that
-    carries a large share of all lines costs no skewed shuffle.
+    match lines with a NULL id. Lines are counted per file and id before the
+    join, so a subject with a large share of all lines is one row per file there.
     """
-    keys = violations.select("rule", "table_name", "key_value").distinct()
-    lines = delivered.select(*DELIVERY_KEYS, "subject", "sample")
+    keys = materialize(violations.select("rule", "table_name", "key_value").distinct())
     parts = []
     for table, column in (("subjects", "subject"), ("samples", "sample")):
-        bad = materialized_small(keys.where(F.col("table_name") == table))
-        parts.append(
-            lines.join(bad, lines[column].eqNullSafe(bad["key_value"]), "inner")
-            .select(*DELIVERY_KEYS, "rule", "table_name")
-        )
-    return parts[0].unionByName(parts[1]).groupBy(*DELIVERY_KEYS, "rule", "table_name").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+        lines = delivered.groupBy(*DELIVERY_KEYS, column).agg(F.count(F.lit(1)).alias("n"))
+        bad = keys.where(F.col("table_name") == table)
+        parts.append(lines.join(bad, lines[column].eqNullSafe(bad["key_value"])).select(
+            *DELIVERY_KEYS, "rule", "table_name", "n"))
+    return parts[0].unionByName(parts[1]).groupBy(*DELIVERY_KEYS, "rule", "table_name").agg(F.sum("n").alias("lines"))
+
+
+def category_typos(delivered: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Values missing from their lookup: lines, subjects, first arrival and the nearest lookup name.
+
+    A name is near if at most a quarter of its letters must change. Case (A-Z) and
+    outer white space do not count there, but do when values are looked up.
+    """
+    fields = list(lookups)
+    pairs = F.array(*[F.struct(F.lit(f).alias("category"), F.col(f).alias("value")) for f in fields])
+    # Grouping by subject first keeps a value that most lines carry to one row per subject.
+    seen = delivered.select(F.inline(pairs), "subject", "received_at").where("value IS NOT NULL").groupBy(
+        "category", "value", "subject").agg(F.count("*").alias("n"), F.min("received_at").alias("at"))
+    seen = seen.groupBy("category", "value").agg(
+        F.sum("n").alias("lines"), F.count("subject").alias("subjects"), F.min("at").alias("first_received"))
+    names = reduce(DataFrame.unionByName, [
+        lookups[f].where("name IS NOT NULL").select(F.lit(f).alias("category"), "name").distinct() for f in fields])
+    unknown = materialize(seen.join(names, (seen.category == names.category) & (seen.value == names.name), "left_anti"))
+    plain = lambda c: F.regexp_replace(ascii_lower(c), r"^[ \t\r\n\u00A0]+|[ \t\r\n\u00A0]+$", "")
+    distance = F.levenshtein(plain("value"), plain("name"))
+    near = unknown.join(names, "category").where(distance * 4 <= F.length(plain("name"))).groupBy("category", "value").agg(
+        F.min(F.struct(distance.alias("d"), "name"))["name"].alias("suggestion"))
+    return unknown.join(near, ["category", "value"], "left").select(*unknown.columns, "suggestion")

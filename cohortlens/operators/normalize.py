@@ -63,13 +63,3 @@ def lookup_merge(curated: Mapping[str, DataFrame], flat: DataFrame) -> DataFrame
         .agg(F.max("curated").alias("curated"))
         .select("field", "name", (~F.col("curated")).alias("is_new"))
     )
-
-
-def new_names(existing: DataFrame, values: DataFrame) -> DataFrame:
-    """Values (column ``name``) not yet in ``existing``; NULL names are skipped."""
-    return (
-        values.where(F.col("name").isNotNull())
-        .select("name")
-        .distinct()
-        .join(existing.where(F.col("name").isNotNull()).select("name"), "name", "left_anti")
-    )

@@ -16,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import has_ascii_prefix
-from cohortlens.operators.joins import MAX_BROADCAST_ROWS
 from cohortlens.schema import DAY, POPULATIONS, VIOLATION_SCHEMA
-from cohortlens.session import materialize
 
 SUBJECT_REQUIRED = ("project", "condition", "age", "sex", "treatment")
 SAMPLE_REQUIRED = ("subject", "sample_type", DAY, *POPULATIONS)
@@ -193,23 +191,11 @@ def check_primary_key(subjects: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, child_column: str, parent_values: DataFrame,
-            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``child_column`` is not among ``parent_values.name``.
-
-    The parent's distinct names are materialised and counted. Up to
-    ``max_broadcast_rows`` they are broadcast into one anti-join pass over
-    the child. Beyond that, the distinct child values are matched first (a
-    hot value becomes one row) and only the few missing values are joined
-    back to the rows.
-    """
-    parent = materialize(parent_values.where(F.col("name").isNotNull()).select("name").distinct())
+def orphans(child: DataFrame, child_column: str, parent_values: DataFrame) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``child_column`` is not among ``parent_values.name``."""
+    parent = parent_values.where(F.col("name").isNotNull()).select("name").distinct()
     rows = child.where(F.col(child_column).isNotNull())
-    if parent.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(parent), rows[child_column] == parent["name"], "left_anti")
-    present = rows.select(F.col(child_column).alias("name")).distinct()
-    missing = present.join(parent, "name", "left_anti")
-    return rows.join(missing.withColumnRenamed("name", child_column), child_column, "left_semi")
+    return rows.join(parent, rows[child_column] == parent["name"], "left_anti")
 
 
 def check_foreign_key(subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -245,3 +231,26 @@ def violations(subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, Da
     keys = check_primary_key(subjects, samples).drop("versions")
     fks = check_foreign_key(subjects, samples, lookups)
     return rows.unionByName(keys).unionByName(fks).distinct()
+
+
+def line_violations(lines: DataFrame, lookups: Mapping[str, DataFrame], strict_response: bool = False) -> DataFrame:
+    """Each line with ``broken``: the row rules and lookup references it breaks as subject and as sample row."""
+    structs = subject_row_violations(lines, RULES, strict_response) + sample_row_violations(lines)
+    for table, column, field in FOREIGN_LOOKUPS:
+        if field in lookups:
+            known = lookups[field].where(F.col("name").isNotNull()).select(F.col("name").alias(f"_{column}_known")).distinct()
+            lines = lines.join(known, F.col(column) == F.col(f"_{column}_known"), "left")
+            structs.append(_violation("foreign_key", table, TABLE_KEYS[table], column,
+                                      F.col(column).isNotNull() & F.col(f"_{column}_known").isNull()))
+    return lines.withColumn("broken", F.filter(F.array(*structs), lambda v: v.isNotNull()))
+
+
+def delivered_violations(flat: DataFrame, subjects: DataFrame, samples: DataFrame, lookups: Mapping[str, DataFrame],
+                         strict_response: bool = False) -> DataFrame:
+    """``violations`` of the tables split from ``flat``, with all row rules checked in one pass over the lines.
+
+    Repeated lines break the same rules, so only the violations are made distinct. Every
+    sample's subject comes from the same line and is never missing.
+    """
+    rows = line_violations(flat, lookups, strict_response).select(F.inline("broken"))
+    return rows.unionByName(check_primary_key(subjects, samples).drop("versions")).distinct()

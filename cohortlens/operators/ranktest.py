@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions.columns import erfc
-from cohortlens.operators.joins import materialized_small
 from cohortlens.operators.ranking import cumulative_below, valid_number
 from cohortlens.schema import ARMS
 from cohortlens.session import materialize
@@ -130,6 +129,23 @@ def normal_p_value(n1: Column, n2: Column, u1: Column, ties: Column) -> Column:
     return F.when(sigma > 0, F.least(F.lit(1.0), erfc(z / F.lit(math.sqrt(2.0))))).otherwise(F.lit(1.0))
 
 
+def rank_sums(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arm sizes, twice U and the tie term per group, from how often each value occurs in the arms.
+
+    ``ranked`` has a row per value: its count in either arm (``_a``, ``_b``) and the
+    count of smaller values in arm 2 (``_b_below``). Products are summed as
+    decimals, as they pass 64 bits once both arms hold billions of values.
+    """
+    t = (F.col("_a") + F.col("_b")).cast("double")
+    below = (F.lit(2) * F.col("_b_below") + F.col("_b")).cast("decimal(19,0)")
+    return ranked.groupBy(*keys).agg(
+        F.sum("_a").alias("n1"),
+        F.sum("_b").alias("n2"),
+        F.sum(F.col("_a").cast("decimal(19,0)") * below).alias("_u2x"),
+        F.sum(t * t * t - t).alias("_ties"),
+    )
+
+
 def mann_whitney(
     df: DataFrame,
     keys: Sequence[str],
@@ -163,15 +179,9 @@ def mann_whitney(
         .agg(F.count_if(F.col("_arm") == arm1).alias("_a"), F.count_if(F.col("_arm") == arm2).alias("_b"))
     )
     ranked = cumulative_below(materialize(hist), keys, value, ["_b"], partitions)
-    t = (F.col("_a") + F.col("_b")).cast("double")
-    per_test = ranked.groupBy(*keys).agg(
-        F.sum("_a").alias("n1"),
-        F.sum("_b").alias("n2"),
-        F.sum(F.col("_a") * (F.lit(2) * F.col("_b_below") + F.col("_b"))).alias("_u2x"),
-        F.sum(t * t * t - t).alias("_ties"),
-    )
+    per_test = rank_sums(ranked, keys)
     if tests is not None:
-        per_test = tests.select(*keys).distinct().join(materialized_small(per_test), keys, "left")
+        per_test = tests.select(*keys).distinct().join(materialize(per_test), keys, "left")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("long")
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("long")
     testable = (n1 > 0) & (n2 > 0)

@@ -35,15 +35,6 @@ def latest_by_key(df: DataFrame, key: str, columns: Sequence[str],
     )
 
 
-def merge_latest(existing: DataFrame | None, updates: DataFrame, key: str, columns: Sequence[str],
-                 order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Upsert ``updates`` into ``existing``: the newest version of each key wins."""
-    rows = updates.select(*columns)
-    if existing is not None:
-        rows = existing.select(*columns).unionByName(rows)
-    return latest_by_key(rows, key, columns, order)
-
-
 def set_aside(df: DataFrame, key: str) -> DataFrame:
     """Rows that cannot be upserted because their key is NULL."""
     return df.where(F.col(key).isNull())

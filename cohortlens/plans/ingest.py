@@ -28,14 +28,14 @@ def subjects_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, "subject", _schema(SUBJECT_TABLE_COLUMNS), source_schema=DELIVERED_SCHEMA)
 
 
-def upsert_samples(spark: SparkSession, folder: str, root: str | None = None, commit_id: int = 0) -> DataFrame:
+def upsert_samples(spark: SparkSession, folder: str, root: str | None = None, commit_id: str | None = None) -> DataFrame:
     """Merge every delivered line into the samples table at ``root`` and return the table."""
     table = samples_table(spark, root or fresh_folder(spark, "samples"))
     table.merge(read_delivered(spark, folder), commit_id)
     return table.read()
 
 
-def upsert_subjects(spark: SparkSession, folder: str, root: str | None = None, commit_id: int = 0) -> DataFrame:
+def upsert_subjects(spark: SparkSession, folder: str, root: str | None = None, commit_id: str | None = None) -> DataFrame:
     """Merge every delivered line into the subjects table at ``root`` and return the table."""
     table = subjects_table(spark, root or fresh_folder(spark, "subjects"))
     table.merge(read_delivered(spark, folder), commit_id)

@@ -1,13 +1,10 @@
 """The load stage: split delivered lines into subjects, samples and lookups, reporting violations.
 
-Order of work: read the lines by column name with the declared types; split
-them into distinct subject and sample rows, cut from their lineage with a
-reliable checkpoint so every later step reads them once; compute the
-violation report; stop here when violations must fail the load; create
-missing tables; replace subjects and samples; append unseen names to the
-lookups. Rerunning on the same input, or after a stop at any point, leaves
-the same tables: data tables are replaced whole, and lookups only receive
-names they lack.
+When violations must fail the load, they are looked for first and nothing is
+written if there are any. Otherwise the distinct subject and sample rows are
+written, checked as stored, and the lookups receive the names they lack.
+Rerunning on the same input, or after a stop at any point, leaves the same
+tables.
 """
 
 from __future__ import annotations
@@ -17,13 +14,18 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import normalize, quality
 from cohortlens.schema import LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
-from cohortlens.session import checkpoint_dir, fresh_folder
+from cohortlens.session import fresh_folder, materialize
 from cohortlens.sources.sinks import append_rows, create_if_absent, replace_table
-from cohortlens.sources.tables import conform, read_flat, read_lookup
+from cohortlens.sources.tables import conform, read_flat, read_lookup, table_query
 
 DATA_TABLES = {"subjects": SUBJECT_SCHEMA, "samples": SAMPLE_SCHEMA}
 LOOKUP_TABLES = {f"{f}_ref": f for f in LOOKUP_FIELDS}
-TABLE_ORDER = ("subjects", "samples", *LOOKUP_TABLES)
+# The comparison cohort's samples with their subject's response.
+COHORT_SAMPLES = """
+SELECT sample, response, time_from_treatment_start
+FROM samples JOIN subjects ON samples.subject = subjects.subject
+WHERE condition = 'melanoma' AND treatment = 'miraclib' AND sample_type = 'PBMC'
+"""
 VIOLATIONS = "violations"
 
 
@@ -44,37 +46,47 @@ def load_frames(flat: DataFrame, curated: dict[str, DataFrame], out: str, spark:
     """
     if on_violation not in ("report", "fail"):
         raise ValueError("on_violation must be 'report' or 'fail'")
-    checkpoint_dir(spark)
-    subjects = conform(normalize.extract_subjects(flat), SUBJECT_SCHEMA).checkpoint(eager=True)
-    samples = conform(normalize.extract_samples(flat), SAMPLE_SCHEMA).checkpoint(eager=True)
-    report = quality.violations(subjects, samples, curated, strict_response)
+    subjects = conform(normalize.extract_subjects(flat), SUBJECT_SCHEMA)
+    samples = conform(normalize.extract_samples(flat), SAMPLE_SCHEMA)
     if on_violation == "fail":
-        report = report.checkpoint(eager=True)
-        if report.limit(1).count() > 0:
+        found = quality.delivered_violations(flat, subjects, samples, curated, strict_response)
+        if not found.isEmpty():
             raise RuleViolationError("input breaks declared rules; nothing was written")
-    replace_table(report, table_location(out, VIOLATIONS))
-    for name, schema in DATA_TABLES.items():
-        create_if_absent(spark, table_location(out, name), schema)
-    for name in LOOKUP_TABLES:
-        create_if_absent(spark, table_location(out, name), LOOKUP_SCHEMA)
     replace_table(subjects, table_location(out, "subjects"))
     replace_table(samples, table_location(out, "samples"))
+    stored = read_stored(spark, out, DATA_TABLES)
+    subjects, samples = stored["subjects"], stored["samples"]
+    replace_table(quality.violations(subjects, samples, curated, strict_response), table_location(out, VIOLATIONS))
+    subject_fields = [f for f in LOOKUP_FIELDS if f in subjects.columns]
+    delivered = normalize.lookup_values(subjects, subject_fields).union(
+        normalize.lookup_values(samples, [f for f in LOOKUP_FIELDS if f not in subject_fields]))
+    extend_lookups(delivered, curated, out)
+    counts = [(name, table.count()) for name, table in read_stored(spark, out).items()]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def extend_lookups(delivered: DataFrame, curated: dict[str, DataFrame], out: str) -> None:
+    """Append the names that the lookup tables in ``out`` lack: curated ones and ``delivered`` (field, name)."""
+    spark = delivered.sparkSession
+    for name in LOOKUP_TABLES:
+        create_if_absent(spark, table_location(out, name), LOOKUP_SCHEMA)
     existing = None
     for name, field in LOOKUP_TABLES.items():
         part = spark.read.parquet(table_location(out, name)).select(F.lit(field).alias("field"), "name")
         existing = part if existing is None else existing.unionByName(part)
-    offered = normalize.lookup_values(flat, list(LOOKUP_TABLES.values()))
     for field, table in curated.items():
-        offered = offered.unionByName(table.select(F.lit(field).alias("field"), "name"))
-    fresh = (
-        offered.where(F.col("name").isNotNull()).distinct()
-        .join(existing.where(F.col("name").isNotNull()), ["field", "name"], "left_anti")
-        .checkpoint(eager=True)
-    )
+        delivered = delivered.unionByName(table.select(F.lit(field).alias("field"), "name"))
+    fresh = materialize(
+        delivered.where(F.col("name").isNotNull()).distinct()
+        .join(existing.where(F.col("name").isNotNull()), ["field", "name"], "left_anti"))
     for name, field in LOOKUP_TABLES.items():
         append_rows(fresh.where(F.col("field") == field).select("name"), table_location(out, name))
-    counts = [(name, spark.read.parquet(table_location(out, name)).count()) for name in TABLE_ORDER]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def read_stored(spark: SparkSession, out: str, schemas: dict | None = None) -> dict[str, DataFrame]:
+    """The tables that a load wrote into ``out``, by name, with their declared columns."""
+    schemas = schemas or DATA_TABLES | dict.fromkeys(LOOKUP_TABLES, LOOKUP_SCHEMA)
+    return {name: spark.read.schema(schema).parquet(table_location(out, name)) for name, schema in schemas.items()}
 
 
 def load_trial_into(spark: SparkSession, source: str, out: str, on_violation: str = "report",
@@ -93,5 +105,16 @@ def load_trial(spark: SparkSession, folder: str, out: str | None = None, on_viol
 
 def read_loaded(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The subjects and samples tables a load wrote into ``out``."""
-    return (spark.read.parquet(table_location(out, "subjects")),
-            spark.read.parquet(table_location(out, "samples")))
+    return tuple(read_stored(spark, out, DATA_TABLES).values())
+
+
+def query_stored(spark: SparkSession, out: str, query: str = COHORT_SAMPLES) -> DataFrame:
+    """Answer a SQL text over the five tables that an earlier load stored in ``out``."""
+    return table_query(spark, read_stored(spark, out), query)
+
+
+def query_trial(spark: SparkSession, folder: str, query: str = COHORT_SAMPLES, out: str | None = None) -> DataFrame:
+    """Load the trial tables of ``folder``, then answer a SQL text over the stored tables."""
+    out = out or fresh_folder(spark, "load")
+    load_trial_into(spark, folder, out)
+    return query_stored(spark, out, query)

@@ -11,23 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cohortlens.operators import boxplot, cohort, composition, ranktest
+from cohortlens.operators import boxplot, cohort
 from cohortlens.plans.load import load_trial_into, read_loaded, table_location
-from cohortlens.plans.trial import BOX_KEYS, comparison_from_frequencies
-from cohortlens.schema import DAY, DEFAULT_COHORT, FLAT_COLUMNS, FLAT_SCHEMA, POPULATIONS
+from cohortlens.plans.outputs import store_comparison, store_csv, write_chart_datasets
+from cohortlens.plans.trial import (
+    BOX_KEYS,
+    BREAKDOWNS,
+    cohort_frequencies,
+    comparison_from_frequencies,
+    store_frequencies,
+)
+from cohortlens.schema import DAY, DEFAULT_COHORT, FLAT_COLUMNS, FLAT_SCHEMA
 from cohortlens.session import fresh_folder, materialize
 from cohortlens.sources.flatfile import read_csv, write_csv
-from cohortlens.sources.sinks import read_json, replace_table, write_partitioned_json
+from cohortlens.sources.sinks import replace_table
 from cohortlens.sources.tables import read_flat
 
-CHART_SCHEMA = T.StructType([
-    T.StructField(DAY, T.LongType(), True),
-    T.StructField("response", T.StringType(), True),
-    T.StructField("percentage", T.DoubleType(), True),
-    T.StructField("population", T.StringType(), True),
-])
 OUTPUTS = (
     "subjects", "samples", "condition_ref", "treatment_ref", "sample_type_ref", "frequencies",
     "statistics", "significant", "box_summary", "chart_points", "baseline", "samples_per_project",
@@ -35,22 +35,10 @@ OUTPUTS = (
 )
 
 
-def write_chart_datasets(points: DataFrame, path: str) -> DataFrame:
-    """Write one dataset per population of box-plot points and read them all back.
-
-    Returns ``population, day, response, percentage`` as read from the files.
-    """
-    write_partitioned_json(points.select(DAY, "response", "percentage", "population"), path, "population")
-    back = read_json(spark=points.sparkSession, path=path, schema=CHART_SCHEMA)
-    return back.select("population", DAY, "response", "percentage")
-
-
 def chart_datasets(spark: SparkSession, folder: str, out: str | None = None,
                    condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
                    sample_type: str = DEFAULT_COHORT["sample_type"]) -> DataFrame:
     """Chart datasets of the cohort's box-plot points, written per population and read back."""
-    from cohortlens.plans.trial import cohort_frequencies
-
     freq = cohort_frequencies(spark, folder, condition, treatment, sample_type)
     points = freq.where(F.col(DAY).isNotNull() & boxplot.valid_number("percentage"))
     return write_chart_datasets(points, out or fresh_folder(spark, "charts"))
@@ -65,69 +53,30 @@ def flat_csv_roundtrip(spark: SparkSession, folder: str, out: str | None = None)
     return read_csv(spark, path, FLAT_SCHEMA).select(*FLAT_COLUMNS)
 
 
-def _count_csv(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
-
-
-def frequency_stage(samples: DataFrame, out: str) -> int:
-    """Check totals, then write the frequency table ordered by sample and population.
-
-    Raises before writing when any total is 0 or less. Returns the row count written.
-    """
-    composition.assert_positive_totals(samples)
-    freq = composition.long_frequencies(samples, ("sample",), POPULATIONS, "null")
-    ordered = freq.orderBy(F.col("sample").asc_nulls_first(), composition.population_order())
-    replace_table(ordered, table_location(out, "frequencies"))
-    return samples.sparkSession.read.parquet(table_location(out, "frequencies")).count()
-
-
 def comparison_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
                      alpha: float = 0.05) -> dict[str, int]:
-    """Write statistics and significant rows (CSV), box summaries and per-population chart datasets.
+    """Write statistics and significant rows (text), box summaries and per-population chart datasets.
 
-    Reads the frequency table the frequency stage wrote. Returns row counts per output.
+    Returns row counts per output.
     """
-    spark = subjects.sparkSession
-
-    def loc(name: str) -> str:
-        return table_location(out, name)
-
     pairs = cohort.cohort_samples(subjects, samples, cohort_criteria)
-    stored = spark.read.parquet(loc("frequencies")).select("sample", "population", "percentage")
-    cohort_freq = materialize(
-        stored.join(pairs, "sample").select("sample", "population", "percentage", "response", DAY)
-    )
-    stats = materialize(comparison_from_frequencies(cohort_freq))
-    write_csv(stats, loc("statistics"), single_file=True)
-    sig = ranktest.significant(stats, alpha).orderBy(composition.population_order(), F.col(DAY))
-    write_csv(sig, loc("significant"), single_file=True)
-    box_input = cohort_freq.where(F.col(DAY).isNotNull())
-    replace_table(boxplot.box_summary(box_input, BOX_KEYS, "percentage"), loc("box_summary"))
-    write_chart_datasets(box_input.where(boxplot.valid_number("percentage")), loc("chart_points"))
-    return {
-        "statistics": _count_csv(spark, loc("statistics")),
-        "significant": _count_csv(spark, loc("significant")),
-        "box_summary": spark.read.parquet(loc("box_summary")).count(),
-        "chart_points": spark.read.json(loc("chart_points")).count(),
-    }
-
-
-BREAKDOWNS = (
-    ("samples_per_project", ["project", "sample"], "project"),
-    ("subjects_by_response", ["subject", "response"], "response"),
-    ("subjects_by_sex", ["subject", "sex"], "sex"),
-)
+    freq = materialize(cohort.cohort_frequencies(samples, pairs))
+    stored = store_comparison(comparison_from_frequencies(freq), freq, out, alpha)
+    boxes = boxplot.box_summary(freq.where(F.col(DAY).isNotNull()), BOX_KEYS, "percentage")
+    replace_table(boxes, table_location(out, "box_summary"))
+    stored["box_summary"] = freq.sparkSession.read.parquet(table_location(out, "box_summary"))
+    return {name: table.count() for name, table in stored.items()}
 
 
 def subset_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
                  day: int = 0) -> dict[str, int]:
-    """Write the baseline subset and its three breakdowns as headed CSV; returns row counts."""
-    spark = subjects.sparkSession
-    base = materialize(cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day}))
-    write_csv(base, table_location(out, "baseline"))
-    for name, cols, by in BREAKDOWNS:
-        write_csv(cohort.distinct_count_by(base, cols, by), table_location(out, name), single_file=True)
-    return {name: _count_csv(spark, table_location(out, name)) for name in ("baseline", *[b[0] for b in BREAKDOWNS])}
+    """Write the baseline subset and its three breakdowns as headed text; returns row counts."""
+    rows = cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day})
+    base = store_csv(rows, table_location(out, "baseline"))
+    stored = {"baseline": base} | {
+        name: store_csv(cohort.distinct_count_by(base, columns, by), table_location(out, name), single_file=True)
+        for name, (columns, by) in BREAKDOWNS.items()}
+    return {name: table.count() for name, table in stored.items()}
 
 
 def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
@@ -138,7 +87,7 @@ def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
     out = out or fresh_folder(spark, "trial-analysis")
     counts = {r["table_name"]: r["row_count"] for r in load_trial_into(spark, folder, out, on_violation).collect()}
     subjects, samples = read_loaded(spark, out)
-    counts["frequencies"] = frequency_stage(samples, out)
+    counts["frequencies"] = store_frequencies(samples, table_location(out, "frequencies")).count()
     criteria = {"condition": condition, "treatment": treatment, "sample_type": sample_type}
     counts.update(comparison_stage(subjects, samples, out, criteria, alpha))
     counts.update(subset_stage(subjects, samples, out, criteria))

@@ -2,7 +2,8 @@
 
 Every job reads ``cell_counts`` (and, where named, the curated lookups
 ``condition_ref``, ``treatment_ref`` and ``sample_type_ref``) from the given
-folder and returns a DataFrame; nothing is collected. Cohort parameters
+folder and returns a DataFrame; nothing is collected. Results that people read are also
+written below ``out``, by default a new folder in the shared one. Cohort parameters
 default to miraclib-treated melanoma subjects and PBMC samples.
 """
 
@@ -11,13 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions import population_label
 from cohortlens.operators import boxplot, cohort, composition, deliveries, normalize, quality, ranktest
-from cohortlens.schema import ARMS, DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS
-from cohortlens.session import materialize
+from cohortlens.plans.load import extend_lookups
+from cohortlens.plans.outputs import (
+    SIGNIFICANT,
+    STATISTICS,
+    STATISTICS_SCHEMA,
+    in_declared_order,
+    store_comparison,
+    store_csv,
+)
+from cohortlens.schema import ARMS, DAY, DEFAULT_COHORT, LOOKUP_FIELDS, POPULATIONS, VIOLATION_SCHEMA
+from cohortlens.session import fresh_folder, materialize
+from cohortlens.sources.flatfile import read_csv
+from cohortlens.sources.sinks import replace_table
 from cohortlens.sources.tables import read_delivered, read_flat, read_lookup
 
 STAT_KEYS = ("population", DAY)
 BOX_KEYS = ("population", DAY, "response")
+# Baseline breakdowns: the distinct columns that are counted, and the column they are counted by.
+BREAKDOWNS = {
+    "samples_per_project": (["project", "sample"], "project"),
+    "subjects_by_response": (["subject", "response"], "response"),
+    "subjects_by_sex": (["subject", "sex"], "sex"),
+}
 COHORT_COLUMNS = ("condition", "treatment", "sample_type")
 
 
@@ -52,9 +71,15 @@ def lookup_values(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.lookup_values(read_flat(spark, folder))
 
 
-def lookup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated lookup names plus delivered values, flagging the names that are new."""
-    return normalize.lookup_merge(_curated(spark, folder), read_flat(spark, folder))
+def lookup_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Curated lookup names plus delivered values, flagging the names that are new.
+
+    The lookup tables in ``out`` (a new folder by default) receive the names they lack.
+    """
+    curated, flat = _curated(spark, folder), read_flat(spark, folder)
+    merged = materialize(normalize.lookup_merge(curated, flat))
+    extend_lookups(merged.where("is_new").select("field", "name"), curated, out or fresh_folder(spark, "lookups"))
+    return merged
 
 
 # Quality checks ------------------------------------------------------------
@@ -101,23 +126,44 @@ def check_positive_total(spark: SparkSession, folder: str) -> DataFrame:
     return composition.nonpositive_totals(_split(spark, folder)[1])
 
 
-def trial_violations(spark: SparkSession, folder: str, strict_response: bool = False) -> DataFrame:
-    """Every declared rule the split tables break."""
-    subjects, samples = _split(spark, folder)
-    return quality.violations(subjects, samples, _curated(spark, folder), strict_response)
+def trial_violations(spark: SparkSession, folder: str, strict_response: bool = False,
+                     out: str | None = None) -> DataFrame:
+    """Every declared rule the split tables break, stored as ``violations`` in ``out``, where the tables go."""
+    path = f"{out or fresh_folder(spark, 'load')}/violations"
+    replace_table(_violations(spark, folder, strict_response), path)
+    return spark.read.schema(VIOLATION_SCHEMA).parquet(path)
+
+
+def _violations(spark: SparkSession, folder: str, strict_response: bool = False) -> DataFrame:
+    return quality.delivered_violations(
+        read_flat(spark, folder), *_split(spark, folder), _curated(spark, folder), strict_response)
+
+
+def category_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered category values that the curated lookups lack, with their reach and likely intended name."""
+    return deliveries.category_typos(read_delivered(spark, folder), _curated(spark, folder))
 
 
 # Frequencies and cohorts ---------------------------------------------------
 
 
-def relative_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    """Five frequency rows per sample row, ordered by sample and declared population order.
+def store_frequencies(samples: DataFrame, path: str) -> DataFrame:
+    """Write the frequency table and return it by sample and declared population order.
 
-    Fails when the plan runs if any sample total is 0 or less.
+    Raises before writing when any total is 0 or less.
     """
-    samples = _split(spark, folder)[1]
-    freq = composition.long_frequencies(samples, ("sample",), POPULATIONS, "fail")
-    return freq.orderBy(F.col("sample").asc_nulls_first(), composition.population_order())
+    composition.assert_positive_totals(samples)
+    freq = composition.long_frequencies(samples, ("sample",), POPULATIONS, "null")
+    replace_table(freq, path)
+    # Equal keys are told apart by their counts, so many rows without a sample id spread over the sort's ranges.
+    return samples.sparkSession.read.schema(freq.schema).parquet(path).orderBy(
+        F.col("sample").asc_nulls_first(), composition.population_order(), "count", "total_count")
+
+
+def relative_frequencies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Five frequency rows per sample row, stored in ``out``; ordered by sample and declared population order."""
+    path = f"{out or fresh_folder(spark, 'frequencies')}/frequencies"
+    return store_frequencies(_split(spark, folder)[1], path)
 
 
 def cohort_samples(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
@@ -158,27 +204,59 @@ def rank_test_details(spark: SparkSession, folder: str, condition: str = DEFAULT
 def comparison_from_frequencies(freq: DataFrame) -> DataFrame:
     """p-values and BH-adjusted p-values per population and day, in declared order."""
     tests = ranktest.mann_whitney(freq, STAT_KEYS, "percentage", "response")
-    adjusted = ranktest.bh_adjust(tests.select(*STAT_KEYS, "p_value"))
-    return adjusted.orderBy(composition.population_order(), F.col(DAY))
+    return in_declared_order(ranktest.bh_adjust(tests.select(*STAT_KEYS, "p_value")))
 
 
 def responder_comparison(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
                          treatment: str = DEFAULT_COHORT["treatment"],
-                         sample_type: str = DEFAULT_COHORT["sample_type"]) -> DataFrame:
-    """Responders against non-responders: p_value and p_adj per population and day."""
-    return comparison_from_frequencies(cohort_frequencies(spark, folder, condition, treatment, sample_type))
+                         sample_type: str = DEFAULT_COHORT["sample_type"], out: str | None = None) -> DataFrame:
+    """Responders against non-responders: p_value and p_adj per population and day.
+
+    Writes the statistics, their significant rows and the box-plot points below ``out``.
+    """
+    freq = materialize(cohort_frequencies(spark, folder, condition, treatment, sample_type))
+    stored = store_comparison(comparison_from_frequencies(freq), freq, out or fresh_folder(spark, "comparison"))
+    return in_declared_order(stored[STATISTICS])
 
 
-def significant_results(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
-    """Comparisons with ``p_adj <= alpha``, in the same order."""
-    rows = ranktest.significant(responder_comparison(spark, folder), alpha, inclusive=True)
-    return rows.orderBy(composition.population_order(), F.col(DAY))
+def _significant(spark: SparkSession, folder: str, cohort_values: tuple, alpha: float, inclusive: bool,
+                 out: str | None) -> DataFrame:
+    stats = comparison_from_frequencies(cohort_frequencies(spark, folder, *cohort_values))
+    rows = in_declared_order(ranktest.significant(stats, alpha, inclusive=inclusive))
+    path = f"{out or fresh_folder(spark, 'comparison')}/{SIGNIFICANT}"
+    return in_declared_order(store_csv(rows, path, single_file=True))
 
 
-def significant_strict(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
+def significant_results(spark: SparkSession, folder: str, alpha: float = 0.05,
+                        condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
+                        sample_type: str = DEFAULT_COHORT["sample_type"], out: str | None = None) -> DataFrame:
+    """Comparisons with ``p_adj <= alpha``, in the same order; written as text with a header, even when empty."""
+    return _significant(spark, folder, (condition, treatment, sample_type), alpha, True, out)
+
+
+def significant_strict(spark: SparkSession, folder: str, alpha: float = 0.05,
+                       condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
+                       sample_type: str = DEFAULT_COHORT["sample_type"], out: str | None = None) -> DataFrame:
     """Comparisons with ``p_adj < alpha``, as the dashboard filters them."""
-    rows = ranktest.significant(responder_comparison(spark, folder), alpha, inclusive=False)
-    return rows.orderBy(composition.population_order(), F.col(DAY))
+    return _significant(spark, folder, (condition, treatment, sample_type), alpha, False, out)
+
+
+def stored_statistics(spark: SparkSession, out: str, significant_only: bool = False) -> DataFrame:
+    """The statistics that an earlier comparison wrote into ``out``, with display labels."""
+    stats = read_csv(spark, f"{out}/{STATISTICS}", STATISTICS_SCHEMA)
+    if significant_only:
+        stats = ranktest.significant(stats, 0.05, inclusive=False)
+    return in_declared_order(stats).select(population_label("population").alias("label"), *STATISTICS_SCHEMA.names)
+
+
+def dashboard_statistics(spark: SparkSession, folder: str, significant_only: bool = False,
+                         condition: str = DEFAULT_COHORT["condition"], treatment: str = DEFAULT_COHORT["treatment"],
+                         sample_type: str = DEFAULT_COHORT["sample_type"], out: str | None = None) -> DataFrame:
+    """Compare responders, store the statistics and read them back for display."""
+    out = out or fresh_folder(spark, "comparison")
+    stats = comparison_from_frequencies(cohort_frequencies(spark, folder, condition, treatment, sample_type))
+    store_csv(stats, f"{out}/{STATISTICS}", single_file=True)
+    return stored_statistics(spark, out, significant_only)
 
 
 def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,9 +356,7 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per delivered file, rule and table whose subject or sample breaks the rule."""
-    subjects, samples = _split(spark, folder)
-    report = quality.violations(subjects, samples, _curated(spark, folder))
-    return deliveries.delivery_violations(read_delivered(spark, folder), report)
+    return deliveries.delivery_violations(read_delivered(spark, folder), _violations(spark, folder))
 
 
 # Box plots -------------------------------------------------------------------
@@ -319,26 +395,42 @@ def approx_box_summary(spark: SparkSession, folder: str, condition: str = DEFAUL
 # Baseline subset -------------------------------------------------------------
 
 
+def _baseline(spark: SparkSession, folder: str, condition: str, treatment: str, sample_type: str, day: int) -> DataFrame:
+    return cohort.baseline_subset(*_split(spark, folder), {**_cohort(condition, treatment, sample_type), DAY: day})
+
+
 def baseline_subset(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
                     treatment: str = DEFAULT_COHORT["treatment"],
-                    sample_type: str = DEFAULT_COHORT["sample_type"], day: int = 0) -> DataFrame:
-    """Cohort samples at ``day`` with subject attributes, ordered by subject, project, sample."""
-    subjects, samples = _split(spark, folder)
-    crit = {**_cohort(condition, treatment, sample_type), DAY: day}
-    return cohort.baseline_subset(subjects, samples, crit)
+                    sample_type: str = DEFAULT_COHORT["sample_type"], day: int = 0,
+                    out: str | None = None) -> DataFrame:
+    """Cohort samples at ``day`` with subject attributes, ordered by subject, project, sample; written as text."""
+    rows = _baseline(spark, folder, condition, treatment, sample_type, day)
+    return cohort.baseline_order(store_csv(rows, f"{out or fresh_folder(spark, 'subset')}/baseline"))
+
 
+def _breakdown(spark: SparkSession, folder: str, name: str, cohort_values: tuple, out: str | None) -> DataFrame:
+    columns, by = BREAKDOWNS[name]
+    rows = cohort.distinct_count_by(_baseline(spark, folder, *cohort_values), columns, by)
+    stored = store_csv(rows, f"{out or fresh_folder(spark, 'subset')}/{name}", single_file=True)
+    return stored.orderBy(F.col(by).asc_nulls_first())
 
-def samples_per_project(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct baseline samples per project."""
-    return cohort.distinct_count_by(baseline_subset(spark, folder), ["project", "sample"], "project")
 
+def samples_per_project(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                        treatment: str = DEFAULT_COHORT["treatment"], sample_type: str = DEFAULT_COHORT["sample_type"],
+                        day: int = 0, out: str | None = None) -> DataFrame:
+    """Distinct baseline samples per project, written as text."""
+    return _breakdown(spark, folder, "samples_per_project", (condition, treatment, sample_type, day), out)
 
-def subjects_by_response(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct baseline subjects per response."""
-    return cohort.distinct_count_by(baseline_subset(spark, folder), ["subject", "response"], "response")
 
+def subjects_by_response(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                         treatment: str = DEFAULT_COHORT["treatment"], sample_type: str = DEFAULT_COHORT["sample_type"],
+                         day: int = 0, out: str | None = None) -> DataFrame:
+    """Distinct baseline subjects per response, written as text."""
+    return _breakdown(spark, folder, "subjects_by_response", (condition, treatment, sample_type, day), out)
 
-def subjects_by_sex(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct baseline subjects per sex."""
-    return cohort.distinct_count_by(baseline_subset(spark, folder), ["subject", "sex"], "sex")
 
+def subjects_by_sex(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                    treatment: str = DEFAULT_COHORT["treatment"], sample_type: str = DEFAULT_COHORT["sample_type"],
+                    day: int = 0, out: str | None = None) -> DataFrame:
+    """Distinct baseline subjects per sex, written as text."""
+    return _breakdown(spark, folder, "subjects_by_sex", (condition, treatment, sample_type, day), out)

@@ -7,6 +7,15 @@ from pyspark.sql import types as T
 # Cell populations counted per sample, in their declared order.
 POPULATIONS = ("b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte")
 
+# How the populations are written for readers.
+POPULATION_LABELS = {
+    "b_cell": "B Cell",
+    "cd8_t_cell": "CD8 T-Cell",
+    "cd4_t_cell": "CD4 T-Cell",
+    "nk_cell": "NK Cell",
+    "monocyte": "Monocyte",
+}
+
 # Days since treatment start; a grouping key, not a time index.
 DAY = "time_from_treatment_start"
 

@@ -2,19 +2,20 @@
 
 Each merge writes the newest row per key of its input as one commit folder
 (``commits/commit=<id>``); reading reduces commits to the newest row per key.
-A merge writes only as much as its input, never the whole table, and
-writing a commit again with the same id replaces it, so a retried batch is
-applied once. Rows with a NULL key go to ``set_aside/commit=<id>``.
-
-``compact`` bounds the reading cost: it writes the current table as
-``snapshots/commit=<id>``, and reads then take the newest complete snapshot
-plus only the commits after it, which partition pruning selects without
-listing the older ones' data. Older commits stay in place, so a compaction
-interrupted at any point leaves a readable, unchanged table.
+A merge writes only as much as its input, never the whole table. Every merge
+gets an id of its own, unless the caller names one: writing a commit again with
+the same id replaces it, so a retried batch is applied once. Rows with a NULL
+key go to ``set_aside/commit=<id>``.
+
+``compact`` bounds the reading cost. It writes the current table below
+``snapshots`` and last, as one file below ``contents``, the ids of the commits in
+it. A snapshot counts only once that file exists, so a stop at any point leaves
+a readable, unchanged table; reads take the fullest snapshot and every commit it lacks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.operators.upsert import ORDER_COLUMNS, latest_by_key, set_aside
+from cohortlens.session import materialize
 
 COMMIT = "commit"
 
@@ -47,46 +49,50 @@ class KeyedTable:
     def set_aside_path(self) -> str:
         return f"{self.root}/set_aside"
 
-    def merge(self, updates: DataFrame, commit_id: int) -> None:
-        """Upsert ``updates`` as commit ``commit_id``; re-running the same commit is a no-op."""
+    def merge(self, updates: DataFrame, commit_id: str | int | None = None) -> str:
+        """Upsert ``updates`` as one commit and return its id; repeating a named commit changes nothing."""
+        name = str(uuid.uuid4() if commit_id is None else commit_id)
         rows = latest_by_key(updates, self.key, self.columns, self.order)
-        rows.write.mode("overwrite").parquet(f"{self.commits_path}/{COMMIT}={commit_id:020d}")
+        rows.write.mode("overwrite").parquet(f"{self.commits_path}/{COMMIT}={name}")
         aside = set_aside(updates, self.key).select(*self.source_schema.fieldNames())
-        aside.write.mode("overwrite").parquet(f"{self.set_aside_path}/{COMMIT}={commit_id:020d}")
+        aside.write.mode("overwrite").parquet(f"{self.set_aside_path}/{COMMIT}={name}")
+        return name
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(COMMIT, T.LongType(), True)])
-        self.spark.createDataFrame([], full).write.mode("ignore").partitionBy(COMMIT).parquet(path)
+    def _read(self, path: str, schema: T.StructType, part: str = COMMIT) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(part, T.StringType(), True)])
+        self.spark.createDataFrame([], full).write.mode("ignore").partitionBy(part).parquet(path)
         return self.spark.read.schema(full).parquet(path)
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.root}/snapshots"
-
-    def _latest_snapshot(self, before: int | None = None) -> int | None:
-        snaps = self._read(self.snapshots_path, self.schema)
-        if before is not None:
-            snaps = snaps.where(F.col(COMMIT) < before)
-        return snaps.agg(F.max(COMMIT).alias("last")).first()["last"]
-
-    def _from_snapshot(self, upto: int | None = None) -> DataFrame:
-        commits = self._read(self.commits_path, self.schema)
-        if upto is not None:
-            commits = commits.where(F.col(COMMIT) <= upto)
-        base = self._latest_snapshot(before=None if upto is None else upto + 1)
-        if base is None:
+    def _contents(self) -> DataFrame:
+        """(snapshot, commit): what each complete snapshot holds."""
+        commit = T.StructType([T.StructField(COMMIT, T.StringType(), True)])
+        return self._read(f"{self.root}/contents", commit, "snapshot")
+
+    def _fullest_snapshot(self) -> str | None:
+        found = self._contents().groupBy("snapshot").count().orderBy(F.desc("count"), "snapshot").first()
+        return found and found["snapshot"]
+
+    def _versions(self) -> DataFrame:
+        """Rows of the fullest snapshot and of the commits it lacks; several for a key at times."""
+        commits, snapshot = self._read(self.commits_path, self.schema), self._fullest_snapshot()
+        if snapshot is None:
             return commits
-        snapshot = self._read(self.snapshots_path, self.schema).where(F.col(COMMIT) == base)
-        return snapshot.unionByName(commits.where(F.col(COMMIT) > base))
+        held = self._contents().where(F.col("snapshot") == snapshot).select(COMMIT)
+        rows = self._read(f"{self.root}/snapshots", self.schema, "snapshot").where(F.col("snapshot") == snapshot)
+        return rows.select(*self.columns).unionByName(
+            commits.join(held, COMMIT, "left_anti").select(*self.columns))
 
     def read(self) -> DataFrame:
-        """Current table: the newest row per key over the latest snapshot and later commits."""
-        return latest_by_key(self._from_snapshot(), self.key, self.columns, self.order)
-
-    def compact(self, commit_id: int) -> None:
-        """Write the table as of ``commit_id`` (every commit up to it applied) as a snapshot."""
-        upto = latest_by_key(self._from_snapshot(commit_id), self.key, self.columns, self.order)
-        upto.write.mode("overwrite").parquet(f"{self.snapshots_path}/{COMMIT}={commit_id:020d}")
+        """Current table: the newest row per key."""
+        return latest_by_key(self._versions(), self.key, self.columns, self.order)
+
+    def compact(self) -> None:
+        """Write the table with every commit made so far as a snapshot."""
+        held = self._read(self.commits_path, self.schema).select(COMMIT).distinct()
+        names = materialize(held)
+        snapshot = str(uuid.uuid4())
+        self.read().write.parquet(f"{self.root}/snapshots/snapshot={snapshot}")
+        names.coalesce(1).write.parquet(f"{self.root}/contents/snapshot={snapshot}")
 
     def set_aside_rows(self) -> DataFrame:
         """Rows that were not applied because their key was NULL."""

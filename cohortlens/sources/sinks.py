@@ -21,12 +21,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a Parquet table, optionally only some columns."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def write_partitioned_json(df: DataFrame, path: str, partition_column: str) -> None:
     """One JSON dataset per value of ``partition_column`` (a sub-folder each)."""
     df.write.mode("overwrite").partitionBy(partition_column).json(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,28 +55,11 @@ def read_lookup(spark: SparkSession, folder: str, field: str) -> DataFrame:
     return read_table(spark, folder, f"{field}_ref", LOOKUP_SCHEMA)
 
 
-def register_views(spark: SparkSession, folder: str, names) -> None:
-    """Register each stored table of ``folder`` as a temporary view under its name."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
-
+def table_query(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    """The answer to a SQL text over the given tables, under their names.
 
-def table_query(spark: SparkSession, folder: str, sql: str, names) -> DataFrame:
-    """Run Spark SQL over the named stored tables of ``folder``, registered as views.
-
-    Filters and projections in the SQL reach the Parquet scans like those of
-    the DataFrame API.
+    Filters and projections in the SQL reach the Parquet scans like those of the DataFrame API.
     """
-    register_views(spark, folder, names)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Read a stored table over JDBC, for deployments that keep the tables in a database."""
-    return spark.read.jdbc(url, table, properties=properties or {})
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
-               properties: dict | None = None) -> None:
-    """Write a table over JDBC; ``overwrite`` replaces it, ``append`` adds rows."""
-    df.write.jdbc(url, table, mode=mode, properties=properties or {})

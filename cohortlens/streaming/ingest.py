@@ -1,8 +1,8 @@
 """Streaming upserts of delivered lines, resumable after a stop.
 
 The stream reads delivered Parquet files with a fixed schema. Every
-micro-batch is merged into a ``KeyedTable`` as the commit numbered by the
-batch id. Structured Streaming records source offsets in the checkpoint
+micro-batch is merged into a ``KeyedTable`` as a commit named by the stream and
+the batch id. Structured Streaming records source offsets in the checkpoint
 folder, so a restarted query resumes after the last committed batch; if it
 stopped between writing a commit and recording the batch, the batch runs
 again with the same id and replaces its own commit. Because the newest row
@@ -47,9 +47,11 @@ def start_upsert_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        # The query's id is kept in its checkpoint, so a restarted stream keeps its name.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.merge(batch, f"{stream_id}-{batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            table.compact(batch_id)
+            table.compact()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if query_name:

@@ -180,14 +180,31 @@ def test_full_run_rerun_replaces_outputs_and_keeps_lookups(spark, scratch_dir):
     assert names == {"melanoma", "melanomaa"}
 
 
-def test_orphans_same_either_way(spark):
+def test_orphans_skip_null_values_and_names(spark):
     flat = _flat(spark, {}, {"sample": "sample2", "subject": "sbj2"}, {"sample": "sample3", "subject": "sbj3"},
                  {"sample": "sample4", "subject": None})
-    samples = normalize.extract_samples(flat)
     parents = spark.createDataFrame([("sbj1",), (None,), ("sbj3",)], LOOKUP_SCHEMA)
-    small = {r.sample for r in quality.orphans(samples, "subject", parents).collect()}
-    large = {r.sample for r in quality.orphans(samples, "subject", parents, max_broadcast_rows=0).collect()}
-    assert small == large == {"sample2"}
+    found = quality.orphans(normalize.extract_samples(flat), "subject", parents)
+    assert {r.sample for r in found.collect()} == {"sample2"}
+
+
+def test_untreated_and_unknown_treatments_with_a_response(spark):
+    rows = [("a", None, "yes"), ("b", None, "Yes"), ("c", "none", "no"), ("d", None, None), ("e", "miraclib", None)]
+    flat = _flat(spark, *[{"subject": f"sbj{i}", "treatment": t, "response": r} for i, t, r in rows])
+    found = quality.check_response_rule(normalize.extract_subjects(flat)).collect()
+    assert {r.key_value for r in found} == {"sbjb", "sbjc"}
+
+
+def test_category_typos_suggest_the_nearest_name(spark):
+    import datetime as dt
+
+    from cohortlens.operators.deliveries import category_typos
+
+    flat = _flat(spark, {"condition": "melanomaa"}, {"condition": "\u00a0MELANOMA "}, {"condition": "torvanib"}, {"condition": None}, {})
+    lines = flat.withColumn("received_at", F.lit(dt.datetime(2025, 1, 6)))
+    names = spark.createDataFrame([("melanoma",), ("carcinoma",), (None,)], LOOKUP_SCHEMA)
+    found = {r.value: (r.lines, r.subjects, r.suggestion) for r in category_typos(lines, {"condition": names}).collect()}
+    assert found == {"melanomaa": (1, 1, "melanoma"), "\u00a0MELANOMA ": (1, 1, "melanoma"), "torvanib": (1, 1, None)}
 
 
 def test_subject_timecourse_by_hand(spark, scratch_dir):

@@ -128,8 +128,8 @@ def test_table_query_over_stored_tables(spark, sf0001):
 
     sql = """SELECT count(DISTINCT sample) AS n FROM cell_counts
              WHERE sample_type = 'PBMC' AND time_from_treatment_start = 0"""
-    got = table_query(spark, sf0001, sql, ["cell_counts"]).first().n
     flat = spark.read.parquet(f"{sf0001}/cell_counts.parquet")
+    got = table_query(spark, {"cell_counts": flat}, sql).first().n
     want = flat.where("sample_type = 'PBMC' AND time_from_treatment_start = 0").select("sample").distinct().count()
     assert got == want
 
@@ -160,11 +160,11 @@ def test_compaction_keeps_the_table(spark, scratch_dir):
     table = ingest.samples_table(spark, f"{scratch_dir}/samples")
     table.merge(lines.where(F.col("delivery_id") == 1), 0)
     table.merge(lines.where(F.col("delivery_id") == 2), 1)
-    table.compact(1)
-    table.compact(1)
+    table.compact()
+    table.compact()
     table.merge(lines.where(F.col("delivery_id") == 3), 2)
     assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
-    table.compact(2)
+    table.compact()
     assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
 
 
@@ -178,4 +178,41 @@ def test_stream_with_compaction(spark, scratch_dir):
     stream = delivered_stream(spark, f"{source}/*", max_files_per_trigger=1)
     result = run_upsert_stream(stream, table, f"{root}/_progress", compact_every=2)
     assert {r.sample: r.b_cell for r in result.collect()} == EXPECTED
-    assert spark.read.parquet(f"{root}/snapshots").select("commit").distinct().count() == 1
+    assert spark.read.parquet(f"{root}/snapshots").select("snapshot").distinct().count() == 1
+
+
+def test_merges_from_several_sources_keep_every_row(spark, scratch_dir):
+    lines = _lines(spark)
+    for d in (1, 2, 3):
+        lines.where(F.col("delivery_id") == d).coalesce(1).write.parquet(f"{scratch_dir}/in{d}/cell_counts.parquet")
+    root = f"{scratch_dir}/samples"
+    ingest.upsert_samples(spark, f"{scratch_dir}/in1", root)
+    ingest.stream_load_samples(spark, f"{scratch_dir}/in2", root)
+    table = ingest.samples_table(spark, root)
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
+    table.compact()
+    other = delivered_stream(spark, f"{scratch_dir}/in3/*")
+    run_upsert_stream(other, table, f"{scratch_dir}/other_progress")
+    newest = lines.where(F.col("sample") == "s2").withColumns({"b_cell": F.lit(99).cast("long"), "delivery_id": F.lit(9).cast("long")})
+    name = table.merge(newest, "a-batch")
+    table.merge(newest, name)
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED | {"s2": 99}
+
+
+def test_snapshot_without_contents_is_ignored(spark, scratch_dir):
+    table = ingest.samples_table(spark, f"{scratch_dir}/samples")
+    table.merge(_lines(spark))
+    # As a stop in the middle of a compaction would leave it.
+    table.read().limit(1).write.parquet(f"{table.root}/snapshots/snapshot=broken")
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
+    table.compact()
+    assert {r.sample: r.b_cell for r in table.read().collect()} == EXPECTED
+
+
+def test_sql_over_loaded_tables(spark, sf0001, scratch_dir):
+    from cohortlens.plans import load, trial
+
+    answer = load.query_trial(spark, sf0001, out=f"{scratch_dir}/tables")
+    assert sorted(map(str, answer.collect())) == sorted(map(str, trial.cohort_samples(spark, sf0001).collect()))
+    stored = load.query_stored(spark, f"{scratch_dir}/tables", "SELECT count(*) AS n FROM condition_ref WHERE name = 'melanoma'")
+    assert stored.first().n == 1

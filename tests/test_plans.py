@@ -28,3 +28,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert schemas
     assert all("received_at" not in s and "source_file" not in s for s in schemas)
 
+
+def test_violations_scan_the_lines_three_times(spark, sf0001):
+    plan = trial._violations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "cell_counts" in line for line in plan.splitlines()) <= 3

@@ -224,3 +224,10 @@ def test_exact_p_huge_other_arm_is_fast_and_bounded():
     p = ranktest.exact_p_value(8, 10**6, 10**5)
     assert 0.0 < p < 1e-9
     assert ranktest.exact_p_value(8, 10**6, 4 * 10**6) == 1.0
+
+
+def test_rank_sums_of_billions_of_values(spark):
+    n = 3_000_000_000
+    ranked = spark.createDataFrame([("t", n, 0, 0), ("t", 0, n, 0), ("t", n, 0, n)], "k string, _a long, _b long, _b_below long")
+    row = ranktest.rank_sums(ranked, ["k"]).first()
+    assert (row.n1, row.n2, row._u2x) == (2 * n, n, 2 * n * n)

@@ -121,7 +121,9 @@ def judge(docs: DataFrame, keep: list[str]) -> DataFrame:
     The statistics of all texts are stored once, as the references need all of them first.
     """
     d = materialize(measure(docs, keep))
-    d = d.join(language_references(d), F.col("lang") == F.col("ref_lang"), "left")
+    # Stored as well, so that Spark sees how small they are and moves no text for this join.
+    references = materialize(language_references(d))
+    d = d.join(references, F.col("lang") == F.col("ref_lang"), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     within = lambda distance, most: F.coalesce(F.col(distance) <= most, F.lit(True))
     return d.withColumns({

@@ -266,7 +266,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text and its length for every page in ``folder``."""
     use_small_batches(spark)
     pages = read_table(spark, folder, "pages")
-    sample = pages.where("html != ''").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(TRAINING_PAGES)
-    model = train([r[0] for r in sample.collect()])
+    # The ids are chosen first, so that only the chosen pages travel.
+    chosen = pages.where("html != ''").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    sample = pages.join(F.broadcast(chosen), "page_id").select("page_id", "html").collect()
+    model = train([html for _, html in sorted(sample)])
     return pages.select("page_id", "url", main_text(F.col("html"), model).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

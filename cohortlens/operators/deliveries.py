@@ -9,14 +9,16 @@ inside each task before any shuffle, and no line is joined back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import ascii_lower
-from cohortlens.schema import FLAT_COLUMNS
+from cohortlens.operators.quality import line_violations
+from cohortlens.schema import FLAT_COLUMNS, SAMPLE_COLUMNS, SUBJECT_COLUMNS
 from cohortlens.session import materialize
 
 DELIVERY_KEYS = ("delivery_id", "source_file")
@@ -80,3 +82,37 @@ def category_typos(delivered: DataFrame, lookups: Mapping[str, DataFrame]) -> Da
     near = unknown.join(names, "category").where(distance * 4 <= F.length(plain("name"))).groupBy("category", "value").agg(
         F.min(F.struct(distance.alias("d"), "name"))["name"].alias("suggestion"))
     return unknown.join(near, ["category", "value"], "left").select(*unknown.columns, "suggestion")
+
+
+def first_conflicts(lines: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and ``received_at`` of each row's first arrival, if its id had another row by then.
+
+    Only ids with several rows are joined back, so an id that most lines carry costs nothing.
+    """
+    first = lines.where(F.col(key).isNotNull()).groupBy(*columns).agg(F.min("received_at").alias("received_at"))
+    first = materialize(first)
+    arrivals = first.groupBy(key, "received_at").agg(F.count("*").alias("n"))
+    several = arrivals.groupBy(key).agg(F.min(F.struct("received_at", "n")).alias("e"), F.sum("n").alias("rows")).where(
+        "rows > 1")
+    return first.join(several, key).where("received_at > e.received_at OR e.n > 1").select(*columns, "received_at")
+
+
+def quality_trend(delivered: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """``project, week_start, lines, violations, violations_per_line`` per project and week of arrival (UTC).
+
+    A line breaks a key rule if an id is missing, or if it is the first to bring another
+    row for an id that was there before; later copies of that row do not count again.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    week = F.trunc(day, "week").alias("week_start")
+    missing = F.col("subject").isNull().cast("int") + F.col("sample").isNull().cast("int")
+    parts = [line_violations(delivered, lookups).groupBy("project", week).agg(
+        F.count("*").alias("lines"), F.sum(F.size("broken") + missing).alias("violations"))]
+    for key, columns in (("subject", SUBJECT_COLUMNS), ("sample", SAMPLE_COLUMNS)):
+        conflicts = materialize(first_conflicts(delivered, key, columns))
+        same = reduce(and_, [delivered[c].eqNullSafe(conflicts[c]) for c in (*columns, "received_at")])
+        hits = delivered.join(conflicts, same, "left_semi")
+        parts.append(hits.groupBy("project", week).agg(F.lit(0).cast("long").alias("lines"), F.count("*").alias("violations")))
+    return reduce(DataFrame.unionByName, parts).groupBy("project", "week_start").agg(
+        F.sum("lines").alias("lines"), F.sum("violations").alias("violations")).withColumn(
+        "violations_per_line", F.col("violations") / F.col("lines")).orderBy(F.col("project").asc_nulls_first(), "week_start")

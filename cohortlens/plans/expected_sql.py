@@ -2,12 +2,14 @@
 
 The statements read the input tables as views named after them
 (``cell_counts``, ``condition_ref``, ``treatment_ref``, ``sample_type_ref``)
-and serve as independent checks of the Spark jobs.
+and serve as independent checks of the Spark jobs. ``$name`` stands for the text of
+``sql/shared/name.sql``.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
+from string import Template
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
@@ -19,4 +21,5 @@ def names() -> list[str]:
 
 def expected_sql(name: str) -> str:
     """The expected SQL of job ``name``."""
-    return (SQL_FOLDER / f"{name}.sql").read_text()
+    shared = {p.stem: p.read_text() for p in (SQL_FOLDER / "shared").glob("*.sql")}
+    return Template((SQL_FOLDER / f"{name}.sql").read_text()).substitute(shared)

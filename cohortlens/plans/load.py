@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import normalize, quality
-from cohortlens.schema import LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
+from cohortlens.operators.upsert import latest_by_key
+from cohortlens.schema import DELIVERED_SCHEMA, LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
 from cohortlens.session import fresh_folder, materialize
 from cohortlens.sources.sinks import append_rows, create_if_absent, replace_table
-from cohortlens.sources.tables import conform, read_flat, read_lookup, table_query
+from cohortlens.sources.tables import conform, read_delivered, read_flat, read_lookup, table_query
 
 DATA_TABLES = {"subjects": SUBJECT_SCHEMA, "samples": SAMPLE_SCHEMA}
 LOOKUP_TABLES = {f"{f}_ref": f for f in LOOKUP_FIELDS}
@@ -26,7 +27,7 @@ SELECT sample, response, time_from_treatment_start
 FROM samples JOIN subjects ON samples.subject = subjects.subject
 WHERE condition = 'melanoma' AND treatment = 'miraclib' AND sample_type = 'PBMC'
 """
-VIOLATIONS = "violations"
+VIOLATIONS, QUARANTINE = "violations", "quarantine"
 
 
 class RuleViolationError(ValueError):
@@ -103,6 +104,26 @@ def load_trial(spark: SparkSession, folder: str, out: str | None = None, on_viol
     return load_trial_into(spark, folder, out or fresh_folder(spark, "load"), on_violation, strict_response)
 
 
+def load_valid_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load only lines that break no rule; returns the others, unchanged, with ``broken_rules``.
+
+    The subjects and samples tables in ``out`` get one row per id, that of its newest valid
+    line. The curated lookups stay as they are. A missing subject or sample id breaks the key rule.
+    """
+    out = out or fresh_folder(spark, "valid")
+    curated = {f: read_lookup(spark, folder, f) for f in LOOKUP_FIELDS}
+    lines = quality.line_violations(read_delivered(spark, folder), curated)
+    keyless = F.col("subject").isNull() | F.col("sample").isNull()
+    rules = F.concat(F.transform("broken", lambda v: v["rule"]), F.when(keyless, F.array(F.lit("primary_key"))).otherwise(F.array()))
+    lines = lines.select(*DELIVERED_SCHEMA.names, F.array_join(F.array_sort(F.array_distinct(rules)), ",").alias("broken_rules"))
+    broken = lines.where("broken_rules != ''")
+    replace_table(broken, table_location(out, QUARANTINE))
+    valid = lines.where("broken_rules = ''")
+    for name, key in quality.TABLE_KEYS.items():
+        replace_table(latest_by_key(valid, key, DATA_TABLES[name].names), table_location(out, name))
+    return spark.read.schema(broken.schema).parquet(table_location(out, QUARANTINE))
+
+
 def read_loaded(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The subjects and samples tables a load wrote into ``out``."""
     return tuple(read_stored(spark, out, DATA_TABLES).values())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import population_label
-from cohortlens.operators import boxplot, cohort, composition, deliveries, normalize, quality, ranktest
+from cohortlens.operators import boxplot, cohort, composition, deliveries, effects, normalize, quality, ranktest
 from cohortlens.plans.load import extend_lookups
 from cohortlens.plans.outputs import (
     SIGNIFICANT,
@@ -359,6 +359,29 @@ def delivery_violations(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_violations(read_delivered(spark, folder), _violations(spark, folder))
 
 
+def site_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and rule violations per project and week of arrival, to see whether deliveries get cleaner."""
+    return deliveries.quality_trend(read_delivered(spark, folder), _curated(spark, folder))
+
+
+# Response ----------------------------------------------------------------------
+
+
+def response_change_test(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                         treatment: str = DEFAULT_COHORT["treatment"],
+                         sample_type: str = DEFAULT_COHORT["sample_type"]) -> DataFrame:
+    """Whether frequencies change differently since day 0 in responders and non-responders, per population and day."""
+    changes = effects.subject_changes(*_split(spark, folder), _cohort(condition, treatment, sample_type))
+    return in_declared_order(effects.change_tests(changes))
+
+
+def response_odds(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                  treatment: str = DEFAULT_COHORT["treatment"],
+                  sample_type: str = DEFAULT_COHORT["sample_type"], day: int = 0) -> DataFrame:
+    """How much each frequency at ``day`` shifts the odds of responding, all populations weighed together."""
+    return effects.response_odds(_baseline(spark, folder, condition, treatment, sample_type, day))
+
+
 # Box plots -------------------------------------------------------------------
 
 

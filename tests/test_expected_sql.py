@@ -18,6 +18,7 @@ JOBS = {
     "flat_csv_roundtrip": pipeline.flat_csv_roundtrip,
     "chart_datasets": pipeline.chart_datasets,
     "load_trial": load.load_trial,
+    "load_valid_lines": load.load_valid_lines,
     "run_trial_analysis": pipeline.run_trial_analysis,
 }
 
@@ -28,7 +29,7 @@ OPEN_TIES = {"upsert_samples", "upsert_subjects", "stream_load_samples", "stream
              "stream_relative_frequencies"}
 # p-values are compared to 12 decimal places: the expected SQL evaluates erfc by its power series.
 P_VALUE_JOBS = {"rank_test_details", "responder_comparison", "significant_results", "significant_strict",
-                "all_cohort_comparisons"}
+                "all_cohort_comparisons", "response_change_test"}
 
 
 def _compare(actual, expected, name):

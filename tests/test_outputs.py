@@ -21,6 +21,8 @@ BY_TEST = lambda r: (POPULATIONS.index(r.population), r.time_from_treatment_star
     (trial.cohort_timepoints, lambda r: r.time_from_treatment_start),
     (trial.samples_per_project, lambda r: NULL_FIRST(r.project)),
     (trial.subjects_by_sex, lambda r: NULL_FIRST(r.sex)),
+    (trial.site_quality_trend, lambda r: NULL_FIRST(r.project, r.week_start)),
+    (trial.response_change_test, BY_TEST),
 ])
 def test_rows_are_in_order(spark, sf0001, job, key):
     rows = job(spark, sf0001).collect()

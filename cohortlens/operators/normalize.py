@@ -31,6 +31,14 @@ def extract_samples(flat: DataFrame) -> DataFrame:
     return extract(flat, SAMPLE_COLUMNS)
 
 
+def samples_by_id(flat: DataFrame) -> DataFrame:
+    """The distinct sample rows that have an id, laid out for a join on it.
+
+    Placed by id first, copies meet in one task, so the same shuffle serves both steps.
+    """
+    return extract_samples(flat.where(F.col("sample").isNotNull()).select(*SAMPLE_COLUMNS).repartition("sample"))
+
+
 def lookup_values(flat: DataFrame, fields: Sequence[str] = LOOKUP_FIELDS) -> DataFrame:
     """Distinct non-NULL values of each category column as ``(field, name)``.
 

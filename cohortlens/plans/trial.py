@@ -180,7 +180,7 @@ def cohort_frequencies(spark: SparkSession, folder: str, condition: str = DEFAUL
     """Relative frequencies of cohort samples with response and day."""
     subjects, samples = _split(spark, folder)
     pairs = cohort.cohort_samples(subjects, samples, _cohort(condition, treatment, sample_type))
-    return cohort.cohort_frequencies(samples, pairs)
+    return cohort.cohort_frequencies(normalize.samples_by_id(read_flat(spark, folder)), pairs)
 
 
 def cohort_timepoints(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
@@ -287,7 +287,7 @@ def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
         arm_subjects, samples, {}, ("subject", "condition", "treatment", "response"),
         ("subject", "sample", "sample_type", DAY),
     ).where(present & F.col(DAY).isNotNull())
-    wide = samples.where(F.col("sample").isNotNull()).select("sample", *POPULATIONS)
+    wide = normalize.samples_by_id(read_flat(spark, folder)).select("sample", *POPULATIONS)
     joined = wide.join(pairs.select("sample", *COHORT_COLUMNS, "response", DAY), "sample")
     freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null",
                                         keep=(*COHORT_COLUMNS, "response", DAY))
@@ -330,7 +330,7 @@ def subject_timecourse(spark: SparkSession, folder: str, condition: str = DEFAUL
     subjects, samples = _split(spark, folder)
     pairs = cohort.subject_samples(subjects, samples, _cohort(condition, treatment, sample_type),
                                    ("subject", "response"), ("subject", "sample", DAY))
-    wide = samples.where(F.col("sample").isNotNull()).select("sample", *POPULATIONS)
+    wide = normalize.samples_by_id(read_flat(spark, folder)).select("sample", *POPULATIONS)
     joined = wide.join(pairs.where(F.col(DAY).isNotNull()), "sample")
     freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null", keep=("subject", "response", DAY))
     means = (

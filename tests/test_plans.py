@@ -32,3 +32,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_violations_scan_the_lines_three_times(spark, sf0001):
     plan = trial._violations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert sum("FileScan" in line and "cell_counts" in line for line in plan.splitlines()) <= 3
+
+
+def test_all_samples_are_shuffled_once_for_the_cohort_join(spark, sf0001):
+    plan = trial.cohort_frequencies(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
+    # Only the filtered samples of the cohort are shuffled by all their columns to make them distinct.
+    assert sum("b_cell" in line for line in shuffles) == 1

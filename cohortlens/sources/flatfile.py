@@ -24,16 +24,19 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A file whose values may span lines is read by one task, so larger results are written as several files.
+ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as headed CSV into folder ``path``, replacing it.
 
     An empty result still gets a file with the header line. ``single_file``
-    coalesces to one part file and is meant for small summaries only.
+    coalesces to one part file and is meant for small summaries only; other
+    files hold at most ``rows_per_file`` rows each.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out = df.coalesce(1).write if single_file else df.write.option("maxRecordsPerFile", rows_per_file)
+    out.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -216,3 +217,10 @@ def test_sql_over_loaded_tables(spark, sf0001, scratch_dir):
     assert sorted(map(str, answer.collect())) == sorted(map(str, trial.cohort_samples(spark, sf0001).collect()))
     stored = load.query_stored(spark, f"{scratch_dir}/tables", "SELECT count(*) AS n FROM condition_ref WHERE name = 'melanoma'")
     assert stored.first().n == 1
+
+
+def test_large_csv_results_are_several_files(spark, scratch_dir):
+    df = spark.range(10).selectExpr("id AS age", "'two\nlines' AS sex").coalesce(1)
+    write_csv(df, f"{scratch_dir}/parts", rows_per_file=4)
+    assert len(list(Path(f"{scratch_dir}/parts").glob("*.csv"))) == 3
+    assert sorted(read_csv(spark, f"{scratch_dir}/parts", df.schema).collect()) == sorted(df.collect())

@@ -10,7 +10,8 @@ Two lines one word apart also share their first or their last half. Lines that
 share neither with any other line have no variant to find and emit none.
 
 Lines are ordered by doc_id and place. Upper and lower case A-Z and white space
-do not count. Lines under MIN_WORDS words always stay, as they repeat by chance.
+do not count. Lines under MIN_WORDS words go only if they repeat exactly, as one
+word is much of them. Blank lines stay.
 Documents without an id are left as they are; rows with equal ids count as one document.
 """
 
@@ -31,23 +32,24 @@ MIN_WORDS = 8
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of each line of MIN_WORDS or more, and of the halves that a line one word apart may share."""
+    """Hash of each line that has words and, from MIN_WORDS on, of the halves that a line one word apart may share."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for part, words in chunks(batch.column(1)):
             line, a, n = np.unique(words.line, return_index=True, return_counts=True)
+            text, keys = words.text[a], words.run(a, a + n)
             enough = n >= MIN_WORDS
-            line, a, n = line[enough], a[enough], n[enough]
-            b, text = a + n, words.text[a]
-            halves = []
+            edges = np.concatenate([[0], np.cumsum(4 * enough)]).astype(np.int32)
+            a, n = a[enough], n[enough]
+            b, halves = a + n, []
             for longer in (n, n + 1):  # words of the longer line of a pair
                 size, tag = longer // 2, mix(longer.astype(np.uint64) * np.uint64(2))
                 halves += [words.run(a, a + size) ^ tag, words.run(b - size, b) ^ ~tag]
             flat = np.stack(halves, axis=1).reshape(-1).view(np.int64) if len(a) else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[part][text], pa.int64()), pa.array(line - words.line_of_text[text], pa.int32()),
-                pa.array(words.run(a, b).view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, 4 * len(a) + 1, 4, dtype=np.int32), flat),
+                pa.array(keys.view(np.int64)),
+                pa.ListArray.from_arrays(edges, flat),
             ], ["doc_id", "line", "key", "halves"])
 
 

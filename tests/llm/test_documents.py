@@ -64,9 +64,15 @@ def test_lines_one_word_apart_go_and_the_earliest_stays(make_docs):
         (3, " ".join(w[:3] + ["x"] + w[4:])), (4, " ".join(w[:5] + w[6:])), (5, " ".join(w + ["more"])),
         (6, " ".join(w[:1] + ["p", "q"] + w[3:])), (7, " ".join(w[::-1]))])
     found = {r.doc_id: sorted(r.lines) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {2: [0], 3: [0], 4: [0], 5: [0]}
+    assert found == {2: [0, 1], 3: [0], 4: [0], 5: [0]}
     rest = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert set(rest) == {1, 2, 6, 7} and rest[2].startswith("short line\nkept")
+    assert set(rest) == {1, 2, 6, 7} and rest[2].startswith("kept")
+
+
+def test_copies_of_short_lines_go_with_their_documents(make_docs):
+    docs = make_docs([(1, "All rights reserved.\n\none two"), (2, "all  rights reserved.\none two"), (3, "All rights\n\none two")])
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {
+        1: "All rights reserved.\n\none two", 3: "All rights\n"}
 
 
 def test_lines_match_a_plain_search(make_docs):
@@ -85,10 +91,10 @@ def test_lines_match_a_plain_search(make_docs):
     expected, seen = set(), []
     for i, text in enumerate(texts):
         for k, line in enumerate(text.split("\n")):
-            if len(line.split()) >= line_dedup.MIN_WORDS:
-                if any(distance(line.split(), s) <= 1 for s in seen):
-                    expected.add((i, k))
-                seen.append(line.split())
+            words = line.split()
+            if any(words == s or min(len(words), len(s)) >= line_dedup.MIN_WORDS and distance(words, s) <= 1 for s in seen):
+                expected.add((i, k))
+            seen.append(words)
     found = {(r.doc_id, x) for r in line_dedup.repeated_lines(make_docs(list(enumerate(texts)))).collect() for x in r.lines}
     assert found == expected
 

@@ -1,15 +1,15 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that occur more than once, in several documents or in one, found with a sparse suffix array.
 
 Instead of every suffix of every text, only those at minimiser positions are
 kept: the places whose next GRAM_WORDS words have the least hash among WINDOW
-neighbours. Any shared passage of MIN_WORDS words has such a place in common
-wherever it stands. Suffixes whose first words occur in several documents mark
+neighbours. Any repeated passage of MIN_WORDS words has such a place in common
+wherever it stands. Suffixes whose first words occur at several places mark
 repeated stretches. At the ends of a stretch the suffixes are sorted by the
 words that follow (and, for the other end, by those before); the neighbours in that
 order show how far the match extends to the right and to the left.
 
 Upper and lower case A-Z and white space do not count. A null text has no
-passages; documents without an id are left out. A passage repeated only inside one document is not shared.
+passages; documents without an id are left out.
 """
 
 from __future__ import annotations
@@ -107,21 +107,25 @@ def _extended(around: DataFrame, words: str, name: str) -> DataFrame:
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, n_words, first_doc_id): passages of MIN_WORDS or more that other documents hold too.
+    """(doc_id, start, n_words, first_doc_id, first_start): passages of MIN_WORDS or more that occur elsewhere too.
 
-    Two shorter matches that overlap make up one passage. ``start`` counts words from 0; ``first_doc_id`` is the least id of a document that holds a part of it.
+    Two shorter matches that overlap make up one passage. Starts count words from 0. ``first_doc_id`` is the least
+    id of a document that holds a part of it, and ``first_start`` where it does so first. A passage whose first place
+    is in its own document stays apart from its repeats there, also where they touch.
     """
     use_small_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     suffixes = materialize(docs.mapInArrow(_suffixes, "doc_id long, at int, gram long"))
-    several = suffixes.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+    place = F.struct("doc_id", "at")
+    several = suffixes.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
         "first < last").select("gram", "first")
     # Repeated suffixes of a document whose first words touch form one stretch.
-    order = Window.partitionBy("doc_id").orderBy("at")
-    repeated = suffixes.join(several, "gram").withColumn(
+    order = Window.partitionBy("doc_id", "again").orderBy("at")
+    again = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.at") < F.col("at"))
+    repeated = suffixes.join(several, "gram").withColumn("again", again).withColumn(
         "opens", F.coalesce(F.col("at") - F.lag("at").over(order) > GRAM_WORDS, F.lit(True))).withColumn(
         "stretch", F.sum(F.col("opens").cast("int")).over(order))
-    stretches = materialize(repeated.groupBy("doc_id", "stretch").agg(
+    stretches = materialize(repeated.groupBy("doc_id", "again", "stretch").agg(
         F.min(F.struct("at", "gram", "first")).alias("a"), F.max(F.struct("at", "gram")).alias("b")))
     ends = stretches.select("a.gram").union(stretches.select("b.gram")).distinct()
     places = suffixes.join(ends, "gram", "left_semi").groupBy("doc_id").agg(
@@ -130,21 +134,24 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         _surroundings, "doc_id long, at int, gram long, after array<long>, before array<long>"))
     after = _extended(around, "after", "right").select("doc_id", F.col("at").alias("b_at"), "right")
     before = _extended(around, "before", "left").select("doc_id", F.col("at").alias("a_at"), "left")
-    found = stretches.select("doc_id", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
-    start = F.col("a_at") - F.col("left")
+    found = stretches.select("doc_id", "again", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
+    # A repeat in the same document reaches no further left than its first place can.
+    left = F.when(F.col("again"), F.least("left", "first.at")).otherwise(F.col("left"))
+    start = F.col("a_at") - left
     found = found.join(before, ["doc_id", "a_at"]).join(after, ["doc_id", "b_at"]).select(
-        "doc_id", start.alias("start"), (F.col("b_at") + GRAM_WORDS + F.col("right")).alias("stop"), "first").where(
+        "doc_id", "again", start.alias("start"), (F.col("b_at") + GRAM_WORDS + F.col("right")).alias("stop"),
+        F.struct("first.doc_id", F.greatest(F.col("first.at") - left, F.lit(0)).alias("start")).alias("first")).where(
         F.col("stop") - F.col("start") >= MIN_WORDS)
     # Matches with different documents may overlap or touch; together they are one passage.
-    order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    order = Window.partitionBy("doc_id", "again").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn(
         "passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return found.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("n_words"),
-        F.min("first").alias("first_doc_id")).drop("passage")
+    return found.groupBy("doc_id", "again", "passage").agg(
+        F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("n_words"), F.min("first").alias("first")).select(
+        "doc_id", "start", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The shared passages of all documents in ``folder``."""
+    """The repeated passages of all documents in ``folder``."""
     return shared_passages(read_table(spark, folder, "documents"))

@@ -165,10 +165,18 @@ def test_shared_passages_match_a_plain_search(make_docs, odd_docs):
     docs = make_docs([(i, " ".join(t)) for i, t in enumerate(texts)]).union(odd_docs.where("doc_id < 7").selectExpr("doc_id + 50", "text", "lang", "source", "n_chars", "kept", "lines"))
     found = {(r.doc_id, r.start, r.n_words, r.first_doc_id) for r in repeats.shared_passages(docs).collect()}
     expected = {(i, 30 + i, len(shared[i % 4]), i % 4) for i in range(16) if i % 4 != 3} | {(16, 0, 400, 16), (17, 0, 400, 16)}
+    expected |= {(56, 0, 51, 56), (56, 2, 98, 56)}  # the same two words over and over
     assert found == expected
     assert repeats.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_repeated_inside_one_document(make_docs):
+    a, b = prose(31, 60), prose(32, 90)
+    texts = [prose(400, 10) + a + prose(401, 30) + a + prose(402, 5), b + b, prose(403, 300), prose(404, 7) + prose(405, 49) * 2]
+    found = {tuple(r) for r in repeats.shared_passages(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    assert found == {(0, 10, 60, 0, 10), (0, 100, 60, 0, 10), (1, 0, 90, 1, 0), (1, 90, 90, 1, 0)}
+
+
 def test_encoding_equals_the_tokenizer_at_any_cut():
     import os
 

@@ -20,6 +20,11 @@ def test_blocks_of_broken_markup():
     assert html_text.blocks(None) == html_text.blocks("<!-- open") == html_text.blocks("<script>x") == []
 
 
+def test_icons_end_in_their_own_tag_or_with_an_end_tag():
+    found = html_text.blocks("<p>one <svg class='i'/>two</p><p>three<SVG><path d='M0'/>no</SVG> four</p><svg /><p>five<script src='x'/>no</script></p>")
+    assert [t for _, t in found] == ["one two", "three four", "five"]
+
+
 def test_gradient_equals_a_small_change():
     random = np.random.default_rng(1)
     model = html_text.Labeller()

@@ -40,8 +40,10 @@ class Codec:
                                        special_tokens={END_OF_TEXT: self.end_of_text})
         self.leaf_chars = leaf_chars
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of the whole text; END_OF_TEXT within it is one id."""
+    def encode(self, text: str, marks: bool = True) -> list[int]:
+        """The ids of the whole text; END_OF_TEXT within it is one id, or ordinary text without ``marks``."""
+        if not marks:
+            return self._tree(text)
         out: list[int] = []
         for i, part in enumerate(text.split(END_OF_TEXT)):
             if i:
@@ -99,13 +101,13 @@ def read_vocabulary(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def encode(text: Column, vocabulary: bytes, width: int = 4) -> Column:
-    """The ids of each text as little-endian unsigned integers of ``width`` bytes."""
+def encode(text: Column, vocabulary: bytes, width: int = 4, marks: bool = True) -> Column:
+    """The ids of each text (see ``Codec.encode``) as little-endian unsigned integers of ``width`` bytes."""
 
     def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for texts in batches:
-            yield pa.array([np.array(codec.encode(t.as_py() or ""), f"<u{width}").tobytes() for t in texts], pa.binary())
+            yield pa.array([np.array(codec.encode(t.as_py() or "", marks), f"<u{width}").tobytes() for t in texts], pa.binary())
 
     return F.arrow_udf(in_task, "binary")(text)
 

@@ -28,11 +28,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: bytes) -> None:
     """Encode each document's text and write one flat file per partition, in row order.
 
     Spark's text writer puts the raw bytes of each row down as they are, and the
-    separator id takes the place of the line end. A null text gives an empty document.
+    separator id takes the place of the line end. The separator's name inside a text is
+    ordinary text, so it ends no document. A null text gives an empty document.
     """
     use_small_batches(docs.sparkSession)
     separator = bpe.Codec(vocabulary).end_of_text.to_bytes(WIDTH, "little")
-    coded = bpe.encode(F.replace("text", F.lit(bpe.END_OF_TEXT), F.lit("")), vocabulary, WIDTH)
+    coded = bpe.encode(F.col("text"), vocabulary, WIDTH, marks=False)
     docs.select(coded.cast("string").alias("value")).write.option("encoding", "ISO-8859-1").option(
         "lineSep", separator.decode("latin-1")).text(folder)
 

@@ -202,6 +202,17 @@ def test_token_files_give_back_every_length(spark, odd_docs, tmp_path):
     assert len({(r.path, r.position) for r in found}) == odd_docs.count()
 
 
+def test_the_separator_in_a_text_ends_no_document(make_docs, tmp_path):
+    """The texts are made up to hold the separator's name, also where one inside another is taken out."""
+    vocabulary = bpe.read_vocabulary()
+    codec = bpe.Codec(vocabulary)
+    texts = ["a <|endoftext|> b", "<|endo<|endoftext|>ftext|>", "the last"]
+    docs = make_docs(list(enumerate(texts))).coalesce(1)
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), vocabulary)
+    found = token_files.document_lengths(docs.sparkSession, str(tmp_path / "tokens"), codec.end_of_text).collect()
+    assert [r.n_tokens for r in sorted(found, key=lambda r: r.position)] == [len(codec.plain.encode_ordinary(t)) for t in texts]
+
+
 def test_tokens_of_odd_documents(odd_docs):
     codec = bpe.Codec(bpe.read_vocabulary())
     for r in bpe.with_tokens(odd_docs).collect():

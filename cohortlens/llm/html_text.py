@@ -6,8 +6,9 @@ small bidirectional LSTM reads all blocks of a page and decides for each whether
 it belongs to the article; those that do are joined.
 
 The network is trained where it is used, on at most TRAINING_PAGES pages. Blocks
-inside an article element are its text; as pages name their parts in many ways,
-the same blocks are also set in layouts put together from common names. A null
+inside an article element are its text, or else those in a part with another
+name for it, or else all outside other named parts. As pages name their parts in
+many ways, the same blocks are also set in layouts put together from common names. A null
 or empty page, and one without an article, gives an empty text.
 """
 
@@ -51,6 +52,7 @@ OTHER_PARTS = {
     "share": "share social follow author-box byline-links",
 }
 MAIN_PARTS = "article main content post entry story body text page article-body post-content entry-content story-body"
+MAIN_NAMES = [{"post", "entry", "story"}, {"content", "text"}]  # on pages without an article element; the first tell more
 OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form", "comments": "section"}
 
 SLOTS = 256  # hashed path parts, and as many hashed words
@@ -208,6 +210,25 @@ def is_article(path: tuple[str, ...]) -> bool:
     return bool(inside) and not others & set(path[inside[0] :])
 
 
+def article_labels(page: list[tuple[tuple[str, ...], str]]) -> list[int]:
+    """1 for each block of a page that is part of its article, judged by the names of the parts around it.
+
+    Classes that all blocks have, such as those of the body, tell nothing.
+    """
+    if any(ARTICLE & set(p) for p, _ in page):
+        return [int(is_article(p)) for p, _ in page]
+    # The head's tags may be left out around a title.
+    paths = [{"head"} if "head" in p or "title" in (p[:1] + p[1:2] * (p[0] == "html") if p else ()) else set(p) for p, _ in page]
+    whole = set.intersection(*[p for p in paths if "head" not in p] or [set()]) - set(OWN_TAGS.values())
+    others = {"head"}.union(*(names.split() for names in OTHER_PARTS.values()))
+    free = [not others & (p - whole) for p in paths]
+    for names in MAIN_NAMES:
+        found = [int(x and bool(names & (p - whole))) for x, p in zip(free, paths)]
+        if any(found):
+            return found
+    return [int(x) for x in free]
+
+
 def relaid(texts: list[str], others: list[str], random: np.random.Generator) -> tuple[list, list[int]]:
     """The texts of one article in a made-up layout with other parts around and inside; blocks and labels."""
     pick = lambda xs: xs[int(random.integers(len(xs)))]
@@ -243,10 +264,10 @@ def train(pages: list[str]) -> Labeller:
     random = np.random.default_rng(7)
     cut = [blocks(p)[:TRAINING_BLOCKS] for p in pages]
     cut = [c for c in cut if c]
-    others = [t for c in cut for p, t in c if not is_article(p)] or ["menu"]
-    data = [(c, [int(is_article(p)) for p, _ in c]) for c in cut]
-    for c in cut:
-        if texts := [t for p, t in c if is_article(p)]:
+    data = [(c, article_labels(c)) for c in cut]
+    others = [t for c, y in data for (_, t), x in zip(c, y) if not x] or ["menu"]
+    for c, y in data[:]:
+        if texts := [t for (_, t), x in zip(c, y) if x]:
             data += [relaid(texts, others, random) for _ in range(3)]
     model = Labeller()
     return model.fit([vectors(c) for c, _ in data], [np.array(y, np.float32) for _, y in data]) if data else model

@@ -57,6 +57,18 @@ def test_articles_of_known_and_new_layouts(spark):
     assert found == {1: f"Title 99 {lines(99)}", 2: f"Title {lines(3)}", 3: "", 4: "", 5: ""}
 
 
+def test_articles_are_learned_without_article_elements():
+    text = "of the river and its banks where people came to trade and talk".split()
+    body = lambda i: "".join(f"<p>{' '.join(text[(i + k) % 12:] + text[: (i + k) % 12])} {i}</p>" for k in range(4))
+    for part in ("<div class='post-content'>", "<div>"):
+        made = lambda i: page(i, body(i)).replace("<article>", part).replace("</article>", "</div>").replace("<body>", "<body class='single-post has-sidebar'>")
+        model = html_text.train([made(i) for i in range(80)])
+        cut = html_text.blocks(made(99))
+        chances = model.predict([html_text.vectors(cut)])[0]
+        assert [t for (_, t), x in zip(cut, chances) if x > 0.5] == ["Title 99", *(x.replace("<p>", "") for x in body(99).split("</p>") if x)]
+    assert html_text.article_labels(html_text.blocks("<title>T</title><nav>Home</nav>")) == [0, 0]
+
+
 def test_conversations_are_read_back_whole(spark):
     """The turns are made up; some hold the template's own marks."""
     talks = {1: [("system", "Be kind."), ("user", "a<|im_end|>\nb\\1"), ("assistant", "\\0<|<||\\\n"), ("user", "<"), ("assistant", "")],

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from cohortlens.operators.ranking import (
     cumulative_below,
     null_safe_keys,
+    range_buckets,
     restore_keys,
     valid_number,
 )
-from cohortlens.session import materialize
 
 QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -45,8 +45,8 @@ def box_summary(
     """
     rows = df.where(valid_number(value)).select(*keys, value)
     rows, safe = null_safe_keys(rows, keys)
-    hist = materialize(rows.groupBy(*safe, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = cumulative_below(hist, safe, value, ["_c"], partitions)
+    hist = range_buckets(rows.groupBy(*safe, value).agg(F.count(F.lit(1)).alias("_c")), safe, value, partitions)
+    ranked = cumulative_below(hist, safe, value, ["_c"])
     n = F.col("_c_total")
     picks = []
     for name, p in QUANTILES.items():
@@ -70,16 +70,14 @@ def box_summary(
         (F.col("q3") + F.lit(WHISKER_REACH) * iqr).alias("_hi_fence"),
     )
     v = F.col(value)
-    fences = materialize(fences)
-    whiskers = hist.join(fences, safe, "inner").groupBy(*safe).agg(
+    box = ("n", "q1", "median", "q3")
+    out = hist.join(fences, safe, "inner").groupBy(*safe).agg(
+        *[F.first(c).alias(c) for c in box],
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_lo_in"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_hi_in"),
-        F.sum(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), F.col("_c")).otherwise(0)).alias(
-            "outliers"
-        ),
-    )
-    out = fences.join(whiskers, safe, "inner").select(
-        *safe, "n", "q1", "median", "q3",
+        F.sum(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), F.col("_c")).otherwise(0)).alias("outliers"),
+    ).select(
+        *safe, *box,
         F.least(F.col("q1"), F.col("_lo_in")).alias("lower_whisker"),
         F.greatest(F.col("q3"), F.col("_hi_in")).alias("upper_whisker"),
         F.col("outliers").cast("long").alias("outliers"),
@@ -96,7 +94,7 @@ def box_points(
 ) -> DataFrame:
     """Every valid point with ``is_outlier``: below its group's lower or above its upper whisker."""
     rows = df.where(valid_number(value)).select(*keys, *carry, value)
-    small = materialize(summary.select(*keys, "lower_whisker", "upper_whisker"))
+    small = summary.select(*keys, "lower_whisker", "upper_whisker")
     cond = [rows[k].eqNullSafe(small[k]) for k in keys]
     joined = rows.join(small, cond, "inner")
     flag = (rows[value] < F.col("lower_whisker")) | (rows[value] > F.col("upper_whisker"))

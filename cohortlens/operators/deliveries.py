@@ -78,8 +78,11 @@ def category_typos(delivered: DataFrame, lookups: Mapping[str, DataFrame]) -> Da
         lookups[f].where("name IS NOT NULL").select(F.lit(f).alias("category"), "name").distinct() for f in fields])
     unknown = materialize(seen.join(names, (seen.category == names.category) & (seen.value == names.name), "left_anti"))
     plain = lambda c: F.regexp_replace(ascii_lower(c), r"^[ \t\r\n\u00A0]+|[ \t\r\n\u00A0]+$", "")
-    distance = F.levenshtein(plain("value"), plain("name"))
-    near = unknown.join(names, "category").where(distance * 4 <= F.length(plain("name"))).groupBy("category", "value").agg(
+    most = F.floor(F.length(plain("name")) / 4)
+    # Values that differ more in length alone are not compared letter by letter.
+    alike = F.abs(F.length(plain("value")) - F.length(plain("name"))) <= most
+    distance = F.when(alike, F.levenshtein(plain("value"), plain("name")))
+    near = unknown.join(names, "category").where(distance <= most).groupBy("category", "value").agg(
         F.min(F.struct(distance.alias("d"), "name"))["name"].alias("suggestion"))
     return unknown.join(near, ["category", "value"], "left").select(*unknown.columns, "suggestion")
 

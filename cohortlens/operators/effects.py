@@ -1,16 +1,18 @@
-"""How treatment response relates to cell frequencies: changes since baseline, and odds at baseline."""
+"""How response relates to cell frequencies (changes since baseline, odds at baseline) and to the treatment."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import percentage, row_total
+from cohortlens.functions.columns import erfc, percentage, row_total
 from cohortlens.operators.cohort import cohort_filter, split_criteria
 from cohortlens.operators.ranktest import bh_adjust, mann_whitney
 from cohortlens.schema import ARMS, DAY, POPULATIONS
@@ -48,13 +50,42 @@ def change_tests(changes: DataFrame) -> DataFrame:
     """Both arms' sizes and mean changes per population and day, with p-value and adjusted p-value."""
     keys = ("population", DAY)
     changes = materialize(changes)
+    # Sums of decimals do not depend on the order of the rows.
+    of_arm = lambda arm: F.when(F.col("response") == arm, F.col("change").cast("decimal(18,9)"))
     means = changes.groupBy(*keys).agg(*[
-        F.avg(F.when(F.col("response") == arm, F.col("change"))).alias(f"mean_change_{arm}") for arm in ARMS])
+        F.try_divide(F.sum(of_arm(arm)).cast("double"), F.count(of_arm(arm))).alias(f"mean_change_{arm}") for arm in ARMS])
     tests = bh_adjust(mann_whitney(changes, keys, "change", "response").join(means, list(keys)))
     return tests.select(*keys, *[F.col(n).alias(f"n_{arm}") for n, arm in zip(("n1", "n2"), ARMS)],
                         *means.columns[len(keys):], "p_value", "p_adj")
 
 
+def treatment_comparison(lines: DataFrame, treatment: str, comparator: str) -> DataFrame:
+    """How often subjects respond to two treatments, per condition, with differences between projects allowed for.
+
+    The odds ratio and p-value are those of Mantel and Haenszel: each project is a table of its own, and only
+    subjects of the same project are compared. Subjects count once, and only if all their lines agree.
+    """
+    columns = ("project", "condition", "treatment", "response")
+    ends = lines.where("subject IS NOT NULL").groupBy("subject").agg(
+        *[F.min(c).alias(c) for c in columns], *[F.max(c).alias(f"_{c}") for c in columns])
+    agree = reduce(and_, [F.col(c) == F.col(f"_{c}") for c in columns])
+    subjects = ends.where(agree & F.col("treatment").isin(treatment, comparator) & F.col("response").isin(*ARMS))
+    on, yes = F.col("treatment") == treatment, F.col("response") == ARMS[1]
+    cells = {"a": on & yes, "b": on & ~yes, "c": ~on & yes, "d": ~on & ~yes}
+    tables = subjects.groupBy("condition", "project").agg(*[F.count_if(x).alias(name) for name, x in cells.items()])
+    a, b, c, d = (F.col(x).cast("double") for x in cells)
+    n = a + b + c + d
+    sums = tables.groupBy("condition").agg(
+        F.sum(F.col("a") + F.col("b")).alias("subjects"), F.sum("a").alias("responders"),
+        F.sum(F.col("c") + F.col("d")).alias("comparator_subjects"), F.sum("c").alias("comparator_responders"),
+        F.sum(a * d / n).alias("for"), F.sum(b * c / n).alias("against"),
+        F.sum(F.when(n > 1, a - (a + b) * (a + c) / n)).alias("more"),
+        F.sum(F.when(n > 1, (a + b) * (c + d) * (a + c) * (b + d) / (n * n * F.greatest(n - 1, F.lit(1.0))))).alias("variance"))
+    z = F.try_divide(F.abs("more"), F.sqrt("variance"))
+    return sums.select("condition", "subjects", "responders", "comparator_subjects", "comparator_responders",
+                       F.try_divide("for", "against").alias("odds_ratio"), erfc(z / F.lit(math.sqrt(2))).alias("p_value"))
+
+
 def response_odds(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> DataFrame:
     """``population, observations, responders, odds_ratio``: all frequencies weighed together by ridge regression.
 

@@ -62,10 +62,10 @@ def cumulative_below(
 
     ``hist`` has one row per (keys, value); keys must be non-NULL. A NULL
     value sorts below every other value. Returns ``hist``'s columns plus the
-    new ones.
+    new ones. ``hist`` may come from ``range_buckets`` already.
     """
     keys = list(keys)
-    h = range_buckets(hist, keys, value, partitions)
+    h = hist if BUCKET in hist.columns else range_buckets(hist, keys, value, partitions)
     in_bucket = Window.partitionBy(*keys, BUCKET)
     before = in_bucket.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     local = h.select(
@@ -83,8 +83,7 @@ def cumulative_below(
     )
     out = local.join(offsets, [*keys, BUCKET], "inner")
     return out.select(
-        *hist.columns,
-        BUCKET,
+        *h.columns,
         *[(F.col(f"_{w}_local") + F.col(f"_{w}_offset")).alias(f"{w}_below") for w in weights],
         *[F.col(f"{w}_total") for w in weights],
     )

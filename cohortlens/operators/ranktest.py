@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from cohortlens.functions.columns import erfc
 from cohortlens.operators.ranking import cumulative_below, valid_number
 from cohortlens.schema import ARMS
-from cohortlens.session import materialize
 
 # The exact test is used when the smaller arm has at most this many values.
 EXACT_MAX_ARM = 8
@@ -178,10 +177,10 @@ def mann_whitney(
         .groupBy(*keys, value)
         .agg(F.count_if(F.col("_arm") == arm1).alias("_a"), F.count_if(F.col("_arm") == arm2).alias("_b"))
     )
-    ranked = cumulative_below(materialize(hist), keys, value, ["_b"], partitions)
+    ranked = cumulative_below(hist, keys, value, ["_b"], partitions)
     per_test = rank_sums(ranked, keys)
     if tests is not None:
-        per_test = tests.select(*keys).distinct().join(materialize(per_test), keys, "left")
+        per_test = tests.select(*keys).distinct().join(per_test, keys, "left")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("long")
     n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("long")
     testable = (n1 > 0) & (n2 > 0)

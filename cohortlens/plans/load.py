@@ -16,7 +16,7 @@ from cohortlens.operators import normalize, quality
 from cohortlens.operators.upsert import latest_by_key
 from cohortlens.schema import DELIVERED_SCHEMA, LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
 from cohortlens.session import fresh_folder, materialize
-from cohortlens.sources.sinks import append_rows, create_if_absent, replace_table
+from cohortlens.sources.sinks import append_rows, replace_table, table_exists
 from cohortlens.sources.tables import conform, read_delivered, read_flat, read_lookup, table_query
 
 DATA_TABLES = {"subjects": SUBJECT_SCHEMA, "samples": SAMPLE_SCHEMA}
@@ -59,29 +59,25 @@ def load_frames(flat: DataFrame, curated: dict[str, DataFrame], out: str, spark:
     subjects, samples = stored["subjects"], stored["samples"]
     replace_table(quality.violations(subjects, samples, curated, strict_response), table_location(out, VIOLATIONS))
     subject_fields = [f for f in LOOKUP_FIELDS if f in subjects.columns]
-    delivered = normalize.lookup_values(subjects, subject_fields).union(
+    names = normalize.lookup_values(subjects, subject_fields).union(
         normalize.lookup_values(samples, [f for f in LOOKUP_FIELDS if f not in subject_fields]))
-    extend_lookups(delivered, curated, out)
+    for field, table in curated.items():
+        names = names.union(table.where("name IS NOT NULL").select(F.lit(field), "name"))
+    extend_lookups(materialize(names.distinct()), out)
     counts = [(name, table.count()) for name, table in read_stored(spark, out).items()]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
-def extend_lookups(delivered: DataFrame, curated: dict[str, DataFrame], out: str) -> None:
-    """Append the names that the lookup tables in ``out`` lack: curated ones and ``delivered`` (field, name)."""
-    spark = delivered.sparkSession
-    for name in LOOKUP_TABLES:
-        create_if_absent(spark, table_location(out, name), LOOKUP_SCHEMA)
-    existing = None
-    for name, field in LOOKUP_TABLES.items():
-        part = spark.read.parquet(table_location(out, name)).select(F.lit(field).alias("field"), "name")
-        existing = part if existing is None else existing.unionByName(part)
-    for field, table in curated.items():
-        delivered = delivered.unionByName(table.select(F.lit(field).alias("field"), "name"))
-    fresh = materialize(
-        delivered.where(F.col("name").isNotNull()).distinct()
-        .join(existing.where(F.col("name").isNotNull()), ["field", "name"], "left_anti"))
-    for name, field in LOOKUP_TABLES.items():
-        append_rows(fresh.where(F.col("field") == field).select("name"), table_location(out, name))
+def extend_lookups(names: DataFrame, out: str) -> None:
+    """Append to each lookup table in ``out`` those of ``names`` (field, name) that it lacks; create it if need be."""
+    spark = names.sparkSession
+    for table, field in LOOKUP_TABLES.items():
+        path, rows = table_location(out, table), names.where(F.col("field") == field).select("name")
+        if table_exists(spark, path):
+            rows = rows.join(spark.read.schema(LOOKUP_SCHEMA).parquet(path), "name", "left_anti")
+            if rows.isEmpty():
+                continue
+        append_rows(rows, path)
 
 
 def read_stored(spark: SparkSession, out: str, schemas: dict | None = None) -> dict[str, DataFrame]:

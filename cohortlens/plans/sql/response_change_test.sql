@@ -95,6 +95,7 @@ adj AS (
 )
 SELECT adj.population, adj.time_from_treatment_start, n_no, n_yes, mean_no, mean_yes, p_value, p_adj
 FROM adj JOIN (SELECT population, day, count(*) FILTER (response = 'no') AS n_no, count(*) FILTER (response = 'yes') AS n_yes,
-                      avg(percentage) FILTER (response = 'no') AS mean_no, avg(percentage) FILTER (response = 'yes') AS mean_yes
+                      sum(CAST(percentage AS DECIMAL(18, 9))) FILTER (response = 'no')::DOUBLE / nullif(count(*) FILTER (response = 'no'), 0) AS mean_no,
+                      sum(CAST(percentage AS DECIMAL(18, 9))) FILTER (response = 'yes')::DOUBLE / nullif(count(*) FILTER (response = 'yes'), 0) AS mean_yes
                FROM rows_in GROUP BY population, day) m
     ON adj.population = m.population AND adj.time_from_treatment_start = m.day

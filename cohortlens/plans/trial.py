@@ -78,7 +78,7 @@ def lookup_merge(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """
     curated, flat = _curated(spark, folder), read_flat(spark, folder)
     merged = materialize(normalize.lookup_merge(curated, flat))
-    extend_lookups(merged.where("is_new").select("field", "name"), curated, out or fresh_folder(spark, "lookups"))
+    extend_lookups(merged, out or fresh_folder(spark, "lookups"))
     return merged
 
 
@@ -382,6 +382,12 @@ def response_odds(spark: SparkSession, folder: str, condition: str = DEFAULT_COH
     return effects.response_odds(_baseline(spark, folder, condition, treatment, sample_type, day))
 
 
+def treatment_comparison(spark: SparkSession, folder: str, treatment: str = DEFAULT_COHORT["treatment"],
+                         comparator: str = "phauximab") -> DataFrame:
+    """How often subjects respond to either drug, per condition, allowing for differences between sites."""
+    return effects.treatment_comparison(read_flat(spark, folder), treatment, comparator)
+
+
 # Box plots -------------------------------------------------------------------
 
 

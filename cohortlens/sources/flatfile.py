@@ -3,13 +3,15 @@
 Reading binds columns by header name, as delivered files may order columns
 freely, then casts to the declared types. Leading and trailing spaces are
 kept on both write and read (Spark trims them by default), quotes are
-escaped by doubling them, and values may span lines.
+escaped by doubling them, and values may span lines. A value in quotes is text even
+if it is empty; nothing between two separators is NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.schema import FLAT_SCHEMA
@@ -24,6 +26,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# No value equals this one, so empty text in quotes is not read as NULL.
+_READ_OPTIONS = _CSV_OPTIONS | {"nullValue": "\0"}
 # A file whose values may span lines is read by one task, so larger results are written as several files.
 ROWS_PER_FILE = 1_000_000
 
@@ -51,7 +55,7 @@ def read_csv(
     ``multiline`` a quoted value may contain line breaks; each file is then
     read by one task, so large inputs should arrive as many files.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower())
     try:
         raw = reader.csv(path)
     except AnalysisException as err:
@@ -61,13 +65,14 @@ def read_csv(
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
-    return conform(raw, schema)
+    numbers = {f.name: F.nullif(f.name, F.lit("")) for f in schema.fields if not isinstance(f.dataType, T.StringType)}
+    return conform(raw.withColumns(numbers), schema)
 
 
 def read_result_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed result CSV written by a job, inferring column types from the values."""
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_READ_OPTIONS)
         .option("inferSchema", "true")
         .option("multiLine", "true")
         .csv(path)

@@ -10,7 +10,8 @@ key go to ``set_aside/commit=<id>``.
 ``compact`` bounds the reading cost. It writes the current table below
 ``snapshots`` and last, as one file below ``contents``, the ids of the commits in
 it. A snapshot counts only once that file exists, so a stop at any point leaves
-a readable, unchanged table; reads take the fullest snapshot and every commit it lacks.
+a readable, unchanged table; reads take the fullest snapshot and every commit it lacks. The
+folders of all other commits are left out by name, so they are not opened.
 """
 
 from __future__ import annotations
@@ -77,10 +78,10 @@ class KeyedTable:
         commits, snapshot = self._read(self.commits_path, self.schema), self._fullest_snapshot()
         if snapshot is None:
             return commits
-        held = self._contents().where(F.col("snapshot") == snapshot).select(COMMIT)
+        held = [r[COMMIT] for r in self._contents().where(F.col("snapshot") == snapshot).collect()]
         rows = self._read(f"{self.root}/snapshots", self.schema, "snapshot").where(F.col("snapshot") == snapshot)
         return rows.select(*self.columns).unionByName(
-            commits.join(held, COMMIT, "left_anti").select(*self.columns))
+            commits.where(~F.col(COMMIT).isin(held)).select(*self.columns))
 
     def read(self) -> DataFrame:
         """Current table: the newest row per key."""

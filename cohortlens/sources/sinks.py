@@ -1,4 +1,4 @@
-"""Table sinks: full refresh, create-if-absent, append of new rows, chart datasets."""
+"""Table sinks: full refresh, append of new rows, chart datasets."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty typed table at ``path`` unless one exists there already."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

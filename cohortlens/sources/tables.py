@@ -58,8 +58,16 @@ def read_lookup(spark: SparkSession, folder: str, field: str) -> DataFrame:
 def table_query(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
     """The answer to a SQL text over the given tables, under their names.
 
-    Filters and projections in the SQL reach the Parquet scans like those of the DataFrame API.
+    Filters and projections in the SQL reach the Parquet scans like those of the DataFrame API. The
+    names stand for these tables only while the text is read; views of the session that have them come back.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, view in own.items():
+            view.createOrReplaceTempView(name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.plans import ingest, load, pipeline, trial
+from cohortlens.plans import ingest, load, pipeline, sites, trial
 from cohortlens.plans.expected_sql import names, expected_sql
 from tests.helpers import assert_same_rows, duck, round_floats, spark_rows
 
@@ -20,6 +20,7 @@ JOBS = {
     "load_trial": load.load_trial,
     "load_valid_lines": load.load_valid_lines,
     "run_trial_analysis": pipeline.run_trial_analysis,
+    **{n: getattr(sites, n) for n in ("trial_history", "recount_agreement", "site_drift")},
 }
 
 
@@ -29,7 +30,7 @@ OPEN_TIES = {"upsert_samples", "upsert_subjects", "stream_load_samples", "stream
              "stream_relative_frequencies"}
 # p-values are compared to 12 decimal places: the expected SQL evaluates erfc by its power series.
 P_VALUE_JOBS = {"rank_test_details", "responder_comparison", "significant_results", "significant_strict",
-                "all_cohort_comparisons", "response_change_test"}
+                "all_cohort_comparisons", "response_change_test", "treatment_comparison", "site_drift", "recount_agreement"}
 
 
 def _compare(actual, expected, name):

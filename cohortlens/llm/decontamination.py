@@ -7,8 +7,9 @@ whole item to the text around it. Case and white space do not count.
 
 The items are a stated query set. They are sent to the tasks in blocks of
 bounded size; every document is compared with every block. Null and empty
-texts match nothing, and items under ``MIN_CHARS`` characters are too short to
-identify a passage and are left out.
+texts match nothing. An edit can turn a short item into something else, so items under
+``MIN_CHARS`` characters must occur unchanged and as words of their own. Items that share an id count
+as one with several texts; rows of documents are searched one by one, repeated or not.
 """
 
 from __future__ import annotations
@@ -33,6 +34,17 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def allowed(item: str) -> int:
+    """How many edits an item may differ by."""
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+
+
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word reaches over either end of a part of the text."""
+    joined = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return not joined(start) and not joined(end)
+
+
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     """``edits`` + 1 pieces that make up the item, with their starts."""
     cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
@@ -69,7 +81,7 @@ class Matcher:
         self.items = items
         found: dict[str, list[tuple[int, int]]] = {}
         for k, (_, item) in enumerate(items):
-            for start, piece in pieces(item, len(item) // CHARS_PER_EDIT):
+            for start, piece in pieces(item, allowed(item)):
                 found.setdefault(piece, []).append((k, start + len(piece) - 1))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
@@ -83,8 +95,8 @@ class Matcher:
         best: dict[int, tuple[int, int]] = {}
         for k, start in starts:
             item = self.items[k][1]
-            edits = len(item) // CHARS_PER_EDIT
-            if best.get(k, (1,))[0] == 0:
+            edits = allowed(item)
+            if best.get(k, (1,))[0] == 0 or len(item) < MIN_CHARS and not _stands_alone(text, start, start + len(item)):
                 continue
             begin = max(0, start - edits)
             distance, end = closest(item, text[begin : start + len(item) + edits])
@@ -95,12 +107,12 @@ class Matcher:
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The normalised items, in lists of about ``BLOCK_CHARS`` characters; each is fetched by itself."""
-    items = items.where(F.length("text") >= MIN_CHARS).select("item_id", "text").distinct()
+    items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n = total // BLOCK_CHARS + 1
     for i in range(n):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).collect()
-        yield [(r[0], t) for r in part if len(t := normalise(r[1])) >= MIN_CHARS]
+        yield [(r[0], t) for r in part if (t := normalise(r[1]))]
 
 
 def _searcher(block: list[tuple[int, str]]):

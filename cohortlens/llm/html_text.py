@@ -5,7 +5,7 @@ hashed parts of its tag path (tags, words of class and id) and hashed words. A
 small bidirectional LSTM reads all blocks of a page and decides for each whether
 it belongs to the article; those that do are joined.
 
-The network is trained where it is used, on at most TRAINING_PAGES pages. Blocks
+The network is trained where it is used, on at most TRAINING_PAGES whole pages of moderate length. Blocks
 inside an article element are its text, or else those in a part with another
 name for it, or else all outside other named parts. As pages name their parts in
 many ways, the same blocks are also set in layouts put together from common names. A null
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import read_table, use_small_batches
 
+# A tag that never closes ends where the next one starts, so no part of a page is read again and again.
+ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     # Only an svg element may end in its own tag.
-    r"|<(?P<raw>script|style|noscript|template|textarea|(?P<svg>svg)|iframe)\b[^>]*>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|(?P<svg>svg)|iframe)\b{ATTRIBUTES}>"
     r"(?:(?(svg)(?<=/>)|(?!))|.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{ATTRIBUTES})>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -57,8 +60,8 @@ OWN_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "a
 
 SLOTS = 256  # hashed path parts, and as many hashed words
 HIDDEN = 12
-TRAINING_PAGES = 300
-TRAINING_BLOCKS = 80  # of a page that is trained on
+TRAINING_PAGES, TRAINING_CHARS = 300, 50_000  # how many pages are trained on, and how long they may be
+LEVELS = 50  # outermost and innermost elements that make up a path
 STEPS = 260
 
 
@@ -66,12 +69,14 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     """(tag path, text) of each block of a page, in order; white space is single and trimmed."""
     page, found, text, at = page or "", [], [], 0
     stack: list[tuple[str, tuple[str, ...]]] = []
+    is_open: Counter[str] = Counter()
 
     def flush() -> None:
         words = unescape("".join(text)).split()
         text.clear()
         if words:
-            found.append((tuple(x for _, parts in stack for x in parts), " ".join(words)))
+            levels = stack if len(stack) <= 2 * LEVELS else stack[:LEVELS] + stack[-LEVELS:]
+            found.append((tuple(x for _, parts in levels for x in parts), " ".join(words)))
 
     for m in TOKEN.finditer(page):
         text.append(page[at : m.start()])
@@ -84,15 +89,17 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         flush()
         if tag in VOID:
             continue
-        if m["end"] or tag in SELF_CLOSING:
+        if is_open[tag] and (m["end"] or tag in SELF_CLOSING):
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
+                    is_open.subtract(name for name, _ in stack[i:])
                     del stack[i:]
                     break
                 if not m["end"] and stack[i][0] not in SELF_CLOSING:
                     break
         if not m["end"]:
             names = " ".join(map("".join, NAMES.findall(m["rest"]))) if m["rest"] else ""
+            is_open[tag] += 1
             stack.append((tag, (tag, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))))
     text.append(page[at:])
     flush()
@@ -262,7 +269,7 @@ def relaid(texts: list[str], others: list[str], random: np.random.Generator) ->
 def train(pages: list[str]) -> Labeller:
     """A labeller for pages like these, and for their articles in other layouts."""
     random = np.random.default_rng(7)
-    cut = [blocks(p)[:TRAINING_BLOCKS] for p in pages]
+    cut = [blocks(p) for p in pages]
     cut = [c for c in cut if c]
     data = [(c, article_labels(c)) for c in cut]
     others = [t for c, y in data for (_, t), x in zip(c, y) if not x] or ["menu"]
@@ -290,7 +297,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     use_small_batches(spark)
     pages = read_table(spark, folder, "pages")
     # The ids are chosen first, so that only the chosen pages travel.
-    chosen = pages.where("html != ''").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    chosen = pages.where(F.length("html").between(1, TRAINING_CHARS)).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
     sample = pages.join(F.broadcast(chosen), "page_id").select("page_id", "html").collect()
     model = train([html for _, html in sorted(sample)])
     return pages.select("page_id", "url", main_text(F.col("html"), model).alias("text")).withColumn(

@@ -4,7 +4,8 @@ Lines one word apart (replaced, added or left out) share a variant: the line
 itself, or the line with one word deleted. All variants of a line are emitted as
 hashed keys and equal ones joined; each variant links to its earliest line only, so
 many alike lines make as many links, not pairs. Linked lines are then compared
-word by word. A line goes if an earlier one is within the bound.
+word by word. A line goes if an earlier one that stays is within the bound, so
+text is never lost along a chain of lines that change step by step.
 
 Two lines one word apart also share their first or their last half. Lines that
 share neither with any other line have no variant to find and emit none.
@@ -92,21 +93,37 @@ def near_keys(docs: DataFrame, first: DataFrame) -> DataFrame:
             x["key"].alias("key"), x["at"].alias("at"), F.get("all", x["line"]).alias("text")))).alias("x")).select("x.*"))
     made = materialize(texts.select("key", "text").mapInArrow(_variants, "key long, place int, variant long").join(
         texts.select("key", "at"), "key"))
-    # Lines that differ in the word at one place share the rest; the earliest stands for them.
+    # Lines that differ in the word at one place share the rest.
     replaced = made.where("place >= 0")
-    least = replaced.groupBy("variant", "place").agg(F.min(F.struct("at", "key")).alias("m"), F.count("*").alias("n")).where("n > 1")
-    pairs = replaced.join(least, ["variant", "place"]).where("at > m.at").select("key", F.col("m.key").alias("other"))
-    # A line with one word more than another one.
+    alike = replaced.select("key", "at", F.xxhash64("variant", "place").alias("shared"))
+    # A line with one word more than another one: just these two share that.
     whole = made.where("place = -1").select("variant", F.col("key").alias("whole"), F.col("at").alias("whole_at"))
-    added = replaced.join(whole, "variant").select(
-        F.when(F.col("at") > F.col("whole_at"), F.col("key")).otherwise(F.col("whole")).alias("key"),
-        F.when(F.col("at") > F.col("whole_at"), F.col("whole")).otherwise(F.col("key")).alias("other"))
-    pairs = pairs.union(added).distinct()
+    added = replaced.join(whole, "variant").withColumn("shared", F.xxhash64("key", "whole"))
+    pairs = repeats_of_kept(alike.union(added.select("key", "at", "shared")).union(added.select("whole", "whole_at", "shared")))
     text = lambda name, to: texts.select(F.col("key").alias(name), F.col("text").alias(to))
     return pairs.join(text("key", "a"), "key").join(text("other", "b"), "other").where(
         F.arrow_udf(_verify, "boolean")("a", "b")).select("key").distinct()
 
 
+def repeats_of_kept(held: DataFrame) -> DataFrame:
+    """(key, other): lines to leave out, each with an earlier line that stays and shares something with it.
+
+    ``held`` (key, at, shared) tells what each line shares. A line stays if it is the first to hold all of what it
+    holds; whoever shares that goes. The rest is looked at again without them, until nothing is shared any more.
+    """
+    gone = None
+    while True:
+        first = held.groupBy("shared").agg(F.min(F.struct("at", "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        held = materialize(held.join(first.drop("n"), "shared"))
+        if held.isEmpty():
+            return gone if gone is not None else held.select("key", F.col("key").alias("other"))
+        stay = held.groupBy("key").agg(F.bool_and(F.col("at") == F.col("first.at")).alias("stays")).where("stays").select("key")
+        now = materialize(held.where("at > first.at").select("key", F.col("first.key").alias("other")).join(
+            stay.withColumnRenamed("key", "other"), "other", "left_semi").groupBy("key").agg(F.min("other").alias("other")))
+        gone = now if gone is None else gone.union(now)
+        held = held.select("key", "at", "shared").join(stay.union(now.select("key")), "key", "left_anti")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): the places, from 0, of the lines of each document that repeat an earlier line."""
     use_small_batches(docs.sparkSession)

@@ -35,7 +35,6 @@ MAX_OTHER_EXAMPLES = 6_000
 STEM_CHARS = (4, 5, 6, 7)
 SURPRISE = 11.0  # least -ln(chance that all documents with an entry are toxic), as many entries are tried
 MIN_WEIGHT = 3.0  # log-odds
-MAX_ENTRIES = 20_000
 THRESHOLD = 0.7
 
 
@@ -85,7 +84,13 @@ class Lexicon:
                 spared.append((end - size + 1, end))
             else:
                 best[end - size + 1] = max(weight, best.get(end - size + 1, 0.0))
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in spared))
+        spared.sort()
+        total, i, reach = 0.0, 0, -1
+        for at in sorted(best):
+            while i < len(spared) and spared[i][0] <= at:
+                reach, i = max(reach, spared[i][1]), i + 1
+            if at >= reach:
+                total += best[at]
         return total / math.log2(64 + len(text))
 
     def score(self, text: str | None) -> float:
@@ -95,7 +100,8 @@ class Lexicon:
 def learn(docs: DataFrame, labels: DataFrame, exceptions: list[str] = EXCEPTIONS) -> tuple[dict[str, float], float, float]:
     """Weights, offset and rate from labelled rows (doc_id, toxic) and their documents.
 
-    At most MAX_TOXIC_EXAMPLES and MAX_OTHER_EXAMPLES rows are used, in the order of a hash of their id.
+    At most MAX_TOXIC_EXAMPLES and MAX_OTHER_EXAMPLES rows are used, in the order of a hash of their id. That
+    bounds the lexicon as well: every entry needs several toxic examples.
     """
     pick = lambda label, n: labels.where(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(n)
@@ -119,7 +125,7 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: list[str] = EXCEPTIONS
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).withColumn("weight", odds)
     enough = F.col("toxic") * math.log(sum(n.values()) / n[1] + 1e-9) >= SURPRISE
     weights = {r["entry"]: r["weight"] for r in found.where(enough & (F.col("weight") >= MIN_WEIGHT)).orderBy(
-        F.desc("weight"), "entry").limit(MAX_ENTRIES).collect()}
+        "entry").collect()}
     offset, rate = _fit(examples.select(densities(F.col("text"), weights, exceptions).alias("x"), "toxic").toPandas())
     return weights, offset, rate
 

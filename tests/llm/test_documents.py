@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe, decontamination, line_dedup, quality, repeats, simhash, token_files, toxicity
 from cohortlens.llm.components import components
@@ -22,7 +24,7 @@ def prose(seed: int, n: int) -> list[str]:
 
 
 def test_every_filter_keeps_the_columns_and_survives_odd_rows(spark, odd_docs, no_docs):
-    items = spark.createDataFrame([(1, None), (2, ""), (3, "short"), (4, "a passage that no document here holds")], "item_id long, text string")
+    items = spark.createDataFrame([(1, None), (2, ""), (3, "short x"), (4, "a passage that no document here holds")], "item_id long, text string")
     for keep in (quality.keep_good, line_dedup.remove_repeated_lines, simhash.keep_one_of_each,
                  lambda d: decontamination.drop_contaminated(d, items)):
         assert keep(odd_docs).schema.names == odd_docs.schema.names
@@ -69,6 +71,13 @@ def test_lines_one_word_apart_go_and_the_earliest_stays(make_docs):
     assert set(rest) == {1, 2, 6, 7} and rest[2].startswith("kept")
 
 
+def test_a_line_stays_if_no_line_like_it_does(make_docs):
+    """Each of these made-up lines differs from the one before in one more word."""
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    docs = make_docs([(i, " ".join(["new"] * i + words[i:])) for i in range(9)])
+    assert {r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect()} == {0, 2, 4, 6, 8}
+
+
 def test_copies_of_short_lines_go_with_their_documents(make_docs):
     docs = make_docs([(1, "All rights reserved.\n\none two"), (2, "all  rights reserved.\none two"), (3, "All rights\n\none two")])
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {
@@ -88,13 +97,16 @@ def test_lines_match_a_plain_search(make_docs):
                 w[k : k + r.randrange(2)] = r.choice([[], ["new"], ["other"]])
             some.append(" ".join(w))
         texts.append("\n".join(some))
-    expected, seen = set(), []
+    expected, seen, kept = set(), [], []
     for i, text in enumerate(texts):
         for k, line in enumerate(text.split("\n")):
             words = line.split()
-            if any(words == s or min(len(words), len(s)) >= line_dedup.MIN_WORDS and distance(words, s) <= 1 for s in seen):
+            if words in seen or any(min(len(words), len(s)) >= line_dedup.MIN_WORDS and distance(words, s) <= 1 for s in kept):
                 expected.add((i, k))
-            seen.append(words)
+            else:
+                kept.append(words)
+            if (i, k) not in expected or any(min(len(words), len(s)) >= line_dedup.MIN_WORDS and distance(words, s) <= 1 for s in kept):
+                seen.append(words)
     found = {(r.doc_id, x) for r in line_dedup.repeated_lines(make_docs(list(enumerate(texts)))).collect() for x in r.lines}
     assert found == expected
 
@@ -151,6 +163,29 @@ def test_passages_are_found_through_edits(spark, make_docs, odd_docs):
     assert {r.doc_id: [(h.item_id, h.distance) for h in r.hits] for r in hits if r.hits} == {1: [(9, 0)], 2: [(9, 3)]}
 
 
+def test_matches_equal_a_search_for_every_item(spark, make_docs):
+    r = random.Random(6)
+    items = [(i, " ".join(prose(500 + i, n))) for i, n in enumerate([1, 2, 3, 4, 9, 15, 30])] + [(90, "two"), (91, "or (b)"), (92, " \n")]
+    texts = []
+    for k in range(60):
+        words = list(r.choice(items[:7])[1])
+        for _ in range(r.randrange(5)):
+            words[r.randrange(len(words))] = r.choice(["", "#", "xy"])
+        texts.append(" ".join(prose(700 + k, 10)) + r.choice([" ", "", "(", "\n"]) + "".join(words) + r.choice([" ", "", ")"]) + r.choice(["two", "twofold or (b).", "end"]))
+    expected = set()
+    for k, text in enumerate(map(decontamination.normalise, texts)):
+        for i, item in items:
+            item = decontamination.normalise(item)
+            if len(item) >= decontamination.MIN_CHARS:
+                found = decontamination.closest(item, text)[0] <= len(item) // decontamination.CHARS_PER_EDIT
+            else:
+                inside = lambda k: 0 < k < len(text) and text[k - 1 : k + 1].isalnum()
+                found = bool(item) and any(text.startswith(item, a) and not inside(a) and not inside(a + len(item)) for a in range(len(text)))
+            expected |= {(k, i)} if found else set()
+    hits = make_docs(list(enumerate(texts))).select("doc_id", decontamination.matches(F.col("text"), spark.createDataFrame(items, "item_id long, text string")).alias("hits"))
+    assert {(x.doc_id, h.item_id) for x in hits.collect() for h in x.hits} == expected
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_closest_part_has_the_least_distance(seed):
     r = random.Random(seed)
@@ -234,3 +269,11 @@ def test_toxicity_learns_words_folds_disguises_and_spares_exceptions(spark, make
         assert lexicon.score(clean) < toxicity.THRESHOLD
     assert toxicity.learn(make_docs(docs), labels.limit(0))[0] == {}
     assert toxicity.Lexicon({}, []).score("any") == 0
+
+
+def test_long_runs_of_exception_phrases_take_linear_time():
+    lexicon = toxicity.Lexicon({" can ": 1.0}, ["trash can"])
+    start = time.perf_counter()
+    assert lexicon.density("trash can " * 100_000) == 0
+    assert time.perf_counter() - start < 5
+    assert lexicon.density("trash can can") > 0

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from cohortlens.llm import chat, html_text
 
@@ -82,3 +85,10 @@ def test_conversations_are_read_back_whole(spark):
         assert r.learned == "".join(t for role, t in turns if role == "assistant")
         assert r.in_order == (r.conv_id == 1)
     assert chat.conversation_digests(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \'", "<!x ", "<script ", "</i ", "<a b=c<d ", "<a \"x <b \'y "])
+def test_tags_that_never_close_take_linear_time(part):
+    start = time.perf_counter()
+    html_text.blocks(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 5

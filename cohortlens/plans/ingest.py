@@ -1,4 +1,4 @@
-"""Upserts of delivered lines into keyed subject and sample tables, in batch or as a stream."""
+"""Upserts of delivered lines into keyed tables, in batch or as a stream, and alerts from the stream."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from cohortlens.schema import DELIVERED_SCHEMA, POPULATIONS
 from cohortlens.session import fresh_folder
 from cohortlens.sources.keyed import KeyedTable, stream_path
 from cohortlens.sources.tables import read_delivered
+from cohortlens.streaming.alerts import run_alert_stream
 from cohortlens.streaming.ingest import delivered_stream, run_upsert_stream
 
 
@@ -67,3 +68,10 @@ def stream_relative_frequencies(spark: SparkSession, folder: str, root: str | No
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Relative frequencies kept current by streaming delivered lines into the samples table."""
     return current_frequencies(stream_load_samples(spark, folder, root, max_files_per_trigger))
+
+
+def overdue_samples(spark: SparkSession, folder: str, days: tuple[int, ...] = (7, 14), grace_days: int = 14,
+                    root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream delivered lines and alert to follow-up samples that did not arrive in time; alerts lie in ``root``."""
+    stream = delivered_stream(spark, stream_path(folder, "cell_counts"), max_files_per_trigger)
+    return run_alert_stream(stream, root or fresh_folder(spark, "alerts"), days, grace_days)

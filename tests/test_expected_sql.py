@@ -15,6 +15,7 @@ JOBS = {
     "stream_load_samples": ingest.stream_load_samples,
     "stream_load_subjects": ingest.stream_load_subjects,
     "stream_relative_frequencies": ingest.stream_relative_frequencies,
+    "overdue_samples": ingest.overdue_samples,
     "flat_csv_roundtrip": pipeline.flat_csv_roundtrip,
     "chart_datasets": pipeline.chart_datasets,
     "load_trial": load.load_trial,

@@ -6,7 +6,9 @@ neighbours. Any repeated passage of MIN_WORDS words has such a place in common
 wherever it stands. Suffixes whose first words occur at several places mark
 repeated stretches. At the ends of a stretch the suffixes are sorted by the
 words that follow (and, for the other end, by those before); the neighbours in that
-order show how far the match extends to the right and to the left.
+order show how far the match extends to the right and to the left. Runs of MIN_WORDS
+words within that reach are then looked up as a whole, so two shorter matches with
+different places never make up a passage.
 
 Upper and lower case A-Z and white space do not count. A null text has no
 passages; documents without an id are left out.
@@ -106,42 +108,71 @@ def _extended(around: DataFrame, words: str, name: str) -> DataFrame:
     return around.join(different, ["gram", words])
 
 
+def _repeated_windows(around: DataFrame) -> DataFrame:
+    """(doc_id, at, before, after): how far repeated runs of MIN_WORDS words around a suffix begin before its start.
+
+    The farthest match to the left and to the right may be with different places, so each run that both allow is
+    looked up as a whole. A run that stands nowhere else tells its own place, so frequent ones are never joined.
+    """
+    reach = _extended(_extended(around, "after", "right"), "before", "left")
+    more, back = MIN_WORDS - GRAM_WORDS, F.col("back")
+    words = [F.slice(c, F.lit(1), F.greatest(n, F.lit(0))) for c, n in (("before", back), ("after", more - back))]
+    runs = materialize(reach.where(F.col("left") + F.col("right") >= more).select(
+        "doc_id", "at", "gram", "before", "after", F.explode(F.sequence(more - F.col("right"), "left")).alias("back")).select(
+        "doc_id", "at", "back", F.xxhash64("gram", "back", *words).alias("run")))
+    place = F.struct("doc_id", "at", "back")
+    single = runs.groupBy("run").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x = y").select("x.*")
+    return runs.join(single, ["doc_id", "at", "back"], "left_anti").groupBy("doc_id", "at").agg(
+        F.max("back").alias("before"), F.min("back").alias("after"))
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start, n_words, first_doc_id, first_start): passages of MIN_WORDS or more that occur elsewhere too.
 
-    Two shorter matches that overlap make up one passage. Starts count words from 0. ``first_doc_id`` is the least
-    id of a document that holds a part of it, and ``first_start`` where it does so first. A passage whose first place
-    is in its own document stays apart from its repeats there, also where they touch.
+    Every run of MIN_WORDS words in a passage occurs as a whole at another place, or lies where two such runs
+    overlap or touch. Starts count words from 0. ``first_doc_id`` is the least id of a document that holds a part
+    of it, and ``first_start`` where it does so first. A passage whose first place is in its own document stays apart
+    from its repeats there, also where they touch. Rows with equal ids and texts count as one document; no rows
+    give no passages.
     """
     use_small_batches(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     suffixes = materialize(docs.mapInArrow(_suffixes, "doc_id long, at int, gram long"))
     place = F.struct("doc_id", "at")
-    several = suffixes.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(
-        "first < last").select("gram", "first")
-    # Repeated suffixes of a document whose first words touch form one stretch.
-    order = Window.partitionBy("doc_id", "again").orderBy("at")
+    # Written first, so that Spark can split the join where one passage is in very many documents.
+    several = materialize(suffixes.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last"))
+    # Repeated suffixes of a document form one stretch while their words touch and also stand together elsewhere.
     again = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.at") < F.col("at"))
-    repeated = suffixes.join(several, "gram").withColumn("again", again).withColumn(
-        "opens", F.coalesce(F.col("at") - F.lag("at").over(order) > GRAM_WORDS, F.lit(True))).withColumn(
-        "stretch", F.sum(F.col("opens").cast("int")).over(order))
+    other = F.when(F.col("first") == place, F.col("last")).otherwise(F.col("first"))
+    order = Window.partitionBy("doc_id", "again").orderBy("at")
+    together = (F.col("at") - F.lag("at").over(order) <= GRAM_WORDS) & (F.col("other") == F.lag("other").over(order))
+    repeated = suffixes.join(several, "gram").select(
+        "doc_id", "at", "gram", "first", again.alias("again"),
+        F.struct(other["doc_id"], other["at"] - F.col("at")).alias("other")).withColumn(
+        "opens", ~F.coalesce(together, F.lit(False))).withColumn("stretch", F.sum(F.col("opens").cast("int")).over(order))
     stretches = materialize(repeated.groupBy("doc_id", "again", "stretch").agg(
         F.min(F.struct("at", "gram", "first")).alias("a"), F.max(F.struct("at", "gram")).alias("b")))
-    ends = stretches.select("a.gram").union(stretches.select("b.gram")).distinct()
+    ends = materialize(stretches.select("a.gram").union(stretches.select("b.gram")).distinct())
     places = suffixes.join(ends, "gram", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "gram")).alias("places"))
     around = materialize(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
         _surroundings, "doc_id long, at int, gram long, after array<long>, before array<long>"))
-    after = _extended(around, "after", "right").select("doc_id", F.col("at").alias("b_at"), "right")
-    before = _extended(around, "before", "left").select("doc_id", F.col("at").alias("a_at"), "left")
+    runs = materialize(_repeated_windows(around))
     found = stretches.select("doc_id", "again", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
+    for end in ("a", "b"):
+        at = F.col(f"{end}_at")
+        found = found.join(runs.select("doc_id", F.col("at").alias(f"{end}_at"), F.col("before").alias(f"{end}_before"),
+                                       F.col("after").alias(f"{end}_after")), ["doc_id", f"{end}_at"], "left").withColumns({
+            f"{end}_start": at - F.col(f"{end}_before"), f"{end}_stop": at - F.col(f"{end}_after") + MIN_WORDS})
+    whole = F.col("b_at") + GRAM_WORDS - F.col("a_at") >= MIN_WORDS
+    start = F.least("a_start", "b_start", F.when(whole, F.col("a_at")))
     # A repeat in the same document reaches no further left than its first place can.
-    left = F.when(F.col("again"), F.least("left", "first.at")).otherwise(F.col("left"))
-    start = F.col("a_at") - left
-    found = found.join(before, ["doc_id", "a_at"]).join(after, ["doc_id", "b_at"]).select(
-        "doc_id", "again", start.alias("start"), (F.col("b_at") + GRAM_WORDS + F.col("right")).alias("stop"),
-        F.struct("first.doc_id", F.greatest(F.col("first.at") - left, F.lit(0)).alias("start")).alias("first")).where(
-        F.col("stop") - F.col("start") >= MIN_WORDS)
+    start = F.when(F.col("again"), F.greatest(start, F.col("a_at") - F.col("first.at"))).otherwise(start)
+    found = found.select(
+        "doc_id", "again", "a_at", "first", start.alias("start"),
+        F.greatest("a_stop", "b_stop", F.when(whole, F.col("b_at") + GRAM_WORDS)).alias("stop")).where(
+        F.col("stop") - F.col("start") >= MIN_WORDS).withColumn("first", F.struct(
+            "first.doc_id", F.greatest(F.col("first.at") - F.col("a_at") + F.col("start"), F.lit(0)).alias("start")))
     # Matches with different documents may overlap or touch; together they are one passage.
     order = Window.partitionBy("doc_id", "again").orderBy("start", "stop")
     reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))

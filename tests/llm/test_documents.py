@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 import xxhash
@@ -205,6 +205,24 @@ def test_shared_passages_match_a_plain_search(make_docs, odd_docs):
     assert repeats.shared_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_every_reported_word_lies_in_a_repeated_run(make_docs, seed):
+    """Texts are cut from a few sources at random, so short matches with several others overlap."""
+    r = random.Random(seed)
+    sources = [prose(500 + 10 * seed + i, 300) for i in range(4)]
+    texts = []
+    for _ in range(60):
+        cuts = [(r.choice(sources), r.randrange(240), r.choice([20, 30, 36, 45, 49, 50, 51, 60])) for _ in range(r.randrange(1, 6))]
+        texts.append([w for source, at, n in cuts for w in source[at : at + n]])
+    places = defaultdict(list)
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            places[tuple(words[at : at + 50])].append((i, at))
+    expected = {(i, at + k) for x in places.values() if len(x) > 1 for i, at in x for k in range(50)}
+    found = repeats.shared_passages(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {(x.doc_id, x.start + k) for x in found for k in range(x.n_words)} == expected
+
+
 def test_passages_repeated_inside_one_document(make_docs):
     a, b = prose(31, 60), prose(32, 90)
     texts = [prose(400, 10) + a + prose(401, 30) + a + prose(402, 5), b + b, prose(403, 300), prose(404, 7) + prose(405, 49) * 2]

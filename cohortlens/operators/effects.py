@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -86,6 +86,23 @@ def treatment_comparison(lines: DataFrame, treatment: str, comparator: str) -> D
                        F.try_divide("for", "against").alias("odds_ratio"), erfc(z / F.lit(math.sqrt(2))).alias("p_value"))
 
 
+def _observations(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, ``label`` (1 for yes) and the frequencies of rows with a response and valid counts."""
+    valid = F.forall(F.array(*measures), lambda x: F.coalesce(x >= 0, F.lit(False))) & (row_total(measures) > 0)
+    return materialize(rows.where(valid & F.col("response").isin(*ARMS)).select(
+        *keep, (F.col("response") == ARMS[1]).cast("double").alias("label"), *_shares(measures)))
+
+
+def _fit(data: DataFrame, measures: Sequence[str]) -> list[float]:
+    """Coefficients of the log-odds of yes, per percentage point of each frequency.
+
+    The model scales each frequency by its standard deviation, for the penalty as well.
+    """
+    model = LogisticRegression(regParam=RIDGE, maxIter=500, tol=1e-12).fit(
+        VectorAssembler(inputCols=list(measures), outputCol="features").transform(data))
+    return [float(c) for c in model.coefficients]
+
+
 def response_odds(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> DataFrame:
     """``population, observations, responders, odds_ratio``: all frequencies weighed together by ridge regression.
 
@@ -94,17 +111,41 @@ def response_odds(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> Dat
     missing or negative count are left out.
     """
     spark = rows.sparkSession
-    valid = F.forall(F.array(*measures), lambda x: F.coalesce(x >= 0, F.lit(False))) & (row_total(measures) > 0)
-    data = materialize(rows.where(valid & F.col("response").isin(*ARMS)).select(
-        (F.col("response") == ARMS[1]).cast("double").alias("label"), *_shares(measures)))
+    data = _observations(rows, measures)
     seen = data.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("long").alias("yes"),
                     *[F.stddev_samp(m).alias(m) for m in measures]).first()
     odds = [None] * len(measures)
     if 0 < seen["yes"] < seen["n"]:
-        # The model scales each frequency by its standard deviation, for the penalty as well.
-        model = LogisticRegression(regParam=RIDGE, maxIter=500, tol=1e-12).fit(
-            VectorAssembler(inputCols=list(measures), outputCol="features").transform(data))
-        odds = [math.exp(float(c) * seen[m]) for c, m in zip(model.coefficients, measures)]
+        odds = [math.exp(c * seen[m]) for c, m in zip(_fit(data, measures), measures)]
     return spark.createDataFrame(
         [(m, seen["n"], seen["yes"], x) for m, x in zip(measures, odds)],
         "population string, observations long, responders long, odds_ratio double")
+
+
+def response_prediction(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> DataFrame:
+    """``project, observations, responders, auc``: how well frequencies predict the response at an unseen project.
+
+    Each project is scored by a model of the others, fitted without the subjects it shares with them. ``auc`` is the
+    share of its pairs of a responder and a non-responder in which the responder scores higher, equal scores counting
+    half; NULL where either response is missing among the scored or the fitted rows. Rows without a response or
+    with a missing or negative count are left out, and rows without a project form one of their own.
+    """
+    data = _observations(rows, measures, ("project", "subject"))
+    counts = lambda df: df.agg(F.count("*").alias("observations"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("responders"))
+    models = []
+    for site in counts(data.groupBy("project")).collect():  # one fit per project
+        inside, weights = F.col("project").eqNullSafe(F.lit(site["project"])), None
+        if 0 < site["responders"] < site["observations"]:
+            others = data.where(~inside).join(data.where(inside).select("subject").distinct(), "subject", "left_anti")
+            seen = counts(others).first()
+            if 0 < seen["responders"] < seen["observations"]:
+                weights = _fit(others, measures)
+        models.append((len(models), *site, weights))
+    models = data.sparkSession.createDataFrame(
+        models, "site int, project string, observations long, responders long, weights array<double>")
+    score = reduce(add, [F.col(m) * F.get("weights", F.lit(i)) for i, m in enumerate(measures)])
+    scored = data.join(models.withColumnRenamed("project", "of"), F.col("project").eqNullSafe(F.col("of"))).select(
+        "site", score.alias("score"), F.when(F.col("label") == 1, ARMS[1]).otherwise(ARMS[0]).alias("response"))
+    ranks = mann_whitney(scored, ("site",), "score", "response", arms=ARMS[::-1])
+    return models.join(ranks, "site").select(
+        "project", "observations", "responders", (F.col("u1") / (F.col("n1") * F.col("n2"))).alias("auc"))

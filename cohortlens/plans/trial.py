@@ -382,6 +382,13 @@ def response_odds(spark: SparkSession, folder: str, condition: str = DEFAULT_COH
     return effects.response_odds(_baseline(spark, folder, condition, treatment, sample_type, day))
 
 
+def response_prediction(spark: SparkSession, folder: str, condition: str = DEFAULT_COHORT["condition"],
+                        treatment: str = DEFAULT_COHORT["treatment"],
+                        sample_type: str = DEFAULT_COHORT["sample_type"], day: int = 0) -> DataFrame:
+    """How well the frequencies at ``day`` predict the response at each project, by a model of the other projects."""
+    return effects.response_prediction(_baseline(spark, folder, condition, treatment, sample_type, day))
+
+
 def treatment_comparison(spark: SparkSession, folder: str, treatment: str = DEFAULT_COHORT["treatment"],
                          comparator: str = "phauximab") -> DataFrame:
     """How often subjects respond to either drug, per condition, allowing for differences between sites."""

@@ -103,27 +103,35 @@ def _extended(around: DataFrame, words: str, name: str) -> DataFrame:
     """
     order = Window.partitionBy("gram", F.get(words, F.lit(0))).orderBy(words)
     beside = [_shared(F.col(words), f(words).over(order)) for f in (F.lag, F.lead)]
-    different = around.groupBy("gram", words).agg(F.count("*").alias("n")).select(
-        "gram", words, F.when(F.col("n") > 1, F.size(words)).otherwise(F.greatest(*beside)).alias(name))
+    different = around.groupBy("gram", words).agg((F.max("copied") | (F.count("*") > 1)).alias("equal")).select(
+        "gram", words, F.when(F.col("equal"), F.size(words)).otherwise(F.greatest(*beside)).alias(name))
     return around.join(different, ["gram", words])
 
 
-def _repeated_windows(around: DataFrame) -> DataFrame:
-    """(doc_id, at, before, after): how far repeated runs of MIN_WORDS words around a suffix begin before its start.
+def _repeated_runs(around: DataFrame) -> DataFrame:
+    """(doc_id, at, before, after): how many words before a suffix the first and the last repeated run there begin.
 
-    The farthest match to the left and to the right may be with different places, so each run that both allow is
-    looked up as a whole. A run that stands nowhere else tells its own place, so frequent ones are never joined.
+    Runs have MIN_WORDS words. Suffixes with the same words all around them are copies, and count as one. For the
+    others, the farthest match to the left and to the right may be with different places, so each run that both allow
+    is looked up as a whole. Runs that stand nowhere else tell their own place, so frequent ones are never joined.
     """
-    reach = _extended(_extended(around, "after", "right"), "before", "left")
-    more, back = MIN_WORDS - GRAM_WORDS, F.col("back")
+    more, back, place = MIN_WORDS - GRAM_WORDS, F.col("back"), ["doc_id", "at"]
+    different = materialize(around.groupBy("gram", "before", "after").agg(
+        F.min("doc_id").alias("doc_id"), F.min("at").alias("at"), (F.count("*") > 1).alias("copied")))
+    reach = _extended(_extended(different, "after", "right"), "before", "left")
     words = [F.slice(c, F.lit(1), F.greatest(n, F.lit(0))) for c, n in (("before", back), ("after", more - back))]
-    runs = materialize(reach.where(F.col("left") + F.col("right") >= more).select(
-        "doc_id", "at", "gram", "before", "after", F.explode(F.sequence(more - F.col("right"), "left")).alias("back")).select(
-        "doc_id", "at", "back", F.xxhash64("gram", "back", *words).alias("run")))
-    place = F.struct("doc_id", "at", "back")
-    single = runs.groupBy("run").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x = y").select("x.*")
-    return runs.join(single, ["doc_id", "at", "back"], "left_anti").groupBy("doc_id", "at").agg(
+    runs = materialize(reach.where(F.col("left") + F.col("right") >= more).withColumn(
+        "back", F.explode(F.sequence(more - F.col("right"), "left"))).select(
+        *place, "back", "copied", F.xxhash64("gram", "back", *words).alias("run")))
+    single = runs.groupBy("run").agg(F.count("*").alias("n"), F.max("copied").alias("copied"), *[
+        F.min(c).alias(c) for c in (*place, "back")]).where("n = 1 AND NOT copied").select(*place, "back")
+    found = runs.where("NOT copied").join(single, [*place, "back"], "left_anti").groupBy(*place).agg(
         F.max("back").alias("before"), F.min("back").alias("after"))
+    alone = different.where("NOT copied").select(*place).join(found, place, "left").withColumn("alone", F.lit(True))
+    whole = around.select(*place, F.size("before").alias("left"), F.size("after").alias("right"))
+    result = [F.when(F.col("alone"), F.col(c)).otherwise(F.when(F.col("left") + F.col("right") >= more, full)).alias(c)
+              for c, full in (("before", F.col("left")), ("after", more - F.col("right")))]
+    return whole.join(alone, place, "left").select(*place, *result).where("before IS NOT NULL")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -145,10 +153,15 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     again = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.at") < F.col("at"))
     other = F.when(F.col("first") == place, F.col("last")).otherwise(F.col("first"))
     order = Window.partitionBy("doc_id", "again").orderBy("at")
-    together = (F.col("at") - F.lag("at").over(order) <= GRAM_WORDS) & (F.col("other") == F.lag("other").over(order))
+    gap = F.col("at") - F.lag("at").over(order)
+    # Where a few words follow each other over and over, the other place is one turn before.
+    over_again = (gap <= GRAM_WORDS) & (F.col("gram") == F.lag("gram").over(order))
+    turn_before = F.struct("doc_id", (-gap).alias("at"))
+    together = (gap <= GRAM_WORDS) & (F.col("other") == F.lag("other").over(order))
     repeated = suffixes.join(several, "gram").select(
         "doc_id", "at", "gram", "first", again.alias("again"),
-        F.struct(other["doc_id"], other["at"] - F.col("at")).alias("other")).withColumn(
+        F.struct(other["doc_id"].alias("doc_id"), (other["at"] - F.col("at")).alias("at")).alias("other")).withColumn(
+        "other", F.when(over_again, turn_before).otherwise(F.col("other"))).withColumn(
         "opens", ~F.coalesce(together, F.lit(False))).withColumn("stretch", F.sum(F.col("opens").cast("int")).over(order))
     stretches = materialize(repeated.groupBy("doc_id", "again", "stretch").agg(
         F.min(F.struct("at", "gram", "first")).alias("a"), F.max(F.struct("at", "gram")).alias("b")))
@@ -157,7 +170,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("at", "gram")).alias("places"))
     around = materialize(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
         _surroundings, "doc_id long, at int, gram long, after array<long>, before array<long>"))
-    runs = materialize(_repeated_windows(around))
+    runs = materialize(_repeated_runs(around))
     found = stretches.select("doc_id", "again", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
     for end in ("a", "b"):
         at = F.col(f"{end}_at")

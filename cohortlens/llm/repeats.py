@@ -70,14 +70,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words after each suffix's first ones, and of those before it, nearest first."""
+    """Hashes of the words after each suffix's first ones, and of those before it, nearest first.
+
+    They have 32 bits, as they are most of what is shuffled: one in four billion differing words passes for equal.
+    """
     kind = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("gram", pa.int64()),
-                      ("after", pa.list_(pa.int64())), ("before", pa.list_(pa.int64()))])
+                      ("after", pa.list_(pa.int32())), ("before", pa.list_(pa.int32()))])
     for batch in batches:
         ids, places = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         for part, words in chunks(batch.column(1)):
             edges = np.searchsorted(words.text, np.arange(part.stop - part.start + 1))
-            hashes, rows = words.hash.view(np.int64), []
+            hashes, rows = (words.hash >> np.uint64(32)).astype(np.uint32).view(np.int32), []
             for i, (a, b) in enumerate(zip(edges, edges[1:]), part.start):
                 for x in places[i]:
                     p = a + x["at"]
@@ -169,7 +172,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     places = suffixes.join(ends, "gram", "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "gram")).alias("places"))
     around = materialize(docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _surroundings, "doc_id long, at int, gram long, after array<long>, before array<long>"))
+        _surroundings, "doc_id long, at int, gram long, after array<int>, before array<int>"))
     runs = materialize(_repeated_runs(around))
     found = stretches.select("doc_id", "again", F.col("a.at").alias("a_at"), F.col("b.at").alias("b_at"), "a.first")
     for end in ("a", "b"):

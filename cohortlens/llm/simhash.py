@@ -78,7 +78,8 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     here = differing.bitwiseAND(F.col("segment"))
     # Equal segments share every key of theirs; they are reported under the first one only.
     once = (here == F.col("only")) | ((here == 0) & (F.col("bit") == F.col("first")))
-    pairs = left.join(right, ["key", "bit"]).where(
+    # The index has many rows per fingerprint, which size estimates leave out: a broadcast would fill the driver.
+    pairs = left.join(right.hint("merge"), ["key", "bit"]).where(
         (F.col("a") > F.col("b")) & (F.bit_count(differing) <= max_bits) & once)
     return pairs.select("a", "b").distinct()
 

@@ -295,3 +295,9 @@ def test_long_runs_of_exception_phrases_take_linear_time():
     assert lexicon.density("trash can " * 100_000) == 0
     assert time.perf_counter() - start < 5
     assert lexicon.density("trash can can") > 0
+
+
+def test_the_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.range(50).select("id", F.xxhash64("id").alias("fp"))
+    plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from cohortlens.operators import cohort, deliveries, effects, history
 from cohortlens.plans import trial
+from cohortlens.schema import SAMPLE_COLUMNS
+from cohortlens.sources.tables import read_delivered, read_flat
 
 
 def _plan(df) -> str:
@@ -40,3 +43,20 @@ def test_all_samples_are_shuffled_once_for_the_cohort_join(spark, sf0001):
     assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
     # Only the filtered samples of the cohort are shuffled by all their columns to make them distinct.
     assert sum("b_cell" in line for line in shuffles) == 1
+
+
+def _wide_shuffles(df, column: str) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and column in line for line in plan.splitlines())
+
+
+def test_cohorts_are_counted_by_a_number_per_group(spark, sf0001):
+    overview = trial.cohort_overview(spark, sf0001)
+    assert _wide_shuffles(overview, "sample_type") == 0
+    assert _wide_shuffles(overview, "b_cell") == 0
+    flat = read_flat(spark, sf0001).where("subject IS NOT NULL")
+    pairs = cohort.line_pairs(flat).distinct()
+    kinds = flat.select("subject", "condition", "treatment", "response").distinct()
+    expected = kinds.join(flat.select("subject", "sample", "sample_type", "time_from_treatment_start").distinct(), "subject")
+    assert pairs.exceptAll(expected.select(*pairs.columns)).isEmpty()
+    assert expected.select(*pairs.columns).exceptAll(pairs).isEmpty()

@@ -3,8 +3,8 @@
 A line is the fifteen flat columns. A line is new in the delivery that
 first brought it (earliest ``received_at``, then smallest ``delivery_id``);
 any later copy, in the same or another delivery, is a repeat. Everything is
-computed with aggregations, so a line repeated millions of times is reduced
-inside each task before any shuffle, and no line is joined back.
+counted inside each task before any shuffle, so a line repeated millions of
+times arrives as one row per delivery.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import ascii_lower
@@ -30,16 +30,17 @@ def delivery_summary(delivered: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("sample").alias("samples"),
     )
-    first = delivered.groupBy(*FLAT_COLUMNS).agg(
-        F.min(F.struct("received_at", "delivery_id", "source_file")).alias("_first")
-    )
-    new_lines = first.groupBy(
-        F.col("_first.delivery_id").alias("delivery_id"), F.col("_first.source_file").alias("source_file")
-    ).agg(F.count(F.lit(1)).alias("new_lines"))
-    out = per_delivery.join(new_lines, list(DELIVERY_KEYS), "left")
-    new = F.coalesce(F.col("new_lines"), F.lit(0))
-    return out.select(
-        *DELIVERY_KEYS, "lines", new.alias("new_lines"), (F.col("lines") - new).alias("repeated_lines"), "samples"
+    # Lines with a hash of their own have no copy, so only the others are compared in full.
+    hashed = delivered.withColumn("_hash", F.xxhash64(*FLAT_COLUMNS))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    alike = hashed.join(shared, "_hash", "left_semi").groupBy(*FLAT_COLUMNS, *DELIVERY_KEYS).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy(*FLAT_COLUMNS).orderBy("received_at", *DELIVERY_KEYS)
+    again = F.col("n") - F.when(F.row_number().over(first) == 1, 1).otherwise(0)
+    repeats = alike.select(*DELIVERY_KEYS, again.alias("n")).groupBy(*DELIVERY_KEYS).agg(F.sum("n").alias("repeats"))
+    repeated = F.coalesce(F.col("repeats"), F.lit(0))
+    return per_delivery.join(repeats, list(DELIVERY_KEYS), "left").select(
+        *DELIVERY_KEYS, "lines", (F.col("lines") - repeated).alias("new_lines"), repeated.alias("repeated_lines"), "samples"
     )
 
 

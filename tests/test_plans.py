@@ -60,3 +60,10 @@ def test_cohorts_are_counted_by_a_number_per_group(spark, sf0001):
     expected = kinds.join(flat.select("subject", "sample", "sample_type", "time_from_treatment_start").distinct(), "subject")
     assert pairs.exceptAll(expected.select(*pairs.columns)).isEmpty()
     assert expected.select(*pairs.columns).exceptAll(pairs).isEmpty()
+
+
+def test_only_lines_with_copies_are_compared_in_full(spark, sf0001):
+    summary = deliveries.delivery_summary(read_delivered(spark, sf0001))
+    plan = summary._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = [i for i, line in enumerate(plan) if "Aggregate [project" in line and "monocyte" in line]
+    assert whole and all(any("LeftSemi" in line for line in plan[i + 1:i + 4]) for i in whole)

@@ -1,9 +1,9 @@
 """Every version of each id in delivered lines, with the period in which it was current.
 
-At any moment an id has the values of its line received last so far. Lines of one
-moment are reduced to the one that counts, in each task before any shuffle. Then moments that
-change nothing are dropped, first within each week and then over the whole id, so an id that a
-large share of all lines carries reaches its last task as a few rows.
+At any moment an id has the values of its line received last so far. Lines are placed by id and
+week once. There, lines of one moment are reduced to the one that counts, and moments that change
+nothing are dropped. The same happens over the whole id then, so an id that a large share of all
+lines carries reaches its last task as a few rows.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ def versions(lines: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     The line with the latest ``received_at`` counts; on a tie the greater ``delivery_id``, then the
     greater values in their order, NULL lowest. Versions count from 1, and the current one has no ``valid_to``.
     """
-    moments = lines.where(F.col(key).isNotNull()).groupBy(key, F.col("received_at").alias("valid_from")).agg(
+    week = F.floor(F.unix_seconds("received_at") / (7 * 86400)).alias("week")
+    placed = lines.where(F.col(key).isNotNull()).select(
+        key, week, F.col("received_at").alias("valid_from"), "delivery_id", *values).repartition(key, "week")
+    moments = placed.groupBy(key, "week", "valid_from").agg(
         F.max(F.struct("delivery_id", F.struct(*values).alias("values")))["values"].alias("values"))
-    week = F.floor(F.unix_seconds("valid_from") / (7 * 86400))
-    moments = moments.withColumn("week", week)
     moments = moments.where("valid_from IS NOT NULL").withColumn("new", _changed(F.col("values"), key, "week")).where("new")
     moments = moments.withColumn("new", _changed(F.col("values"), key)).where("new")
     order = Window.partitionBy(key).orderBy("valid_from")

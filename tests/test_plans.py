@@ -67,3 +67,9 @@ def test_only_lines_with_copies_are_compared_in_full(spark, sf0001):
     plan = summary._jdf.queryExecution().optimizedPlan().toString().splitlines()
     whole = [i for i, line in enumerate(plan) if "Aggregate [project" in line and "monocyte" in line]
     assert whole and all(any("LeftSemi" in line for line in plan[i + 1:i + 4]) for i in whole)
+
+
+def test_history_shuffles_the_lines_twice(spark, sf0001):
+    key, *values = SAMPLE_COLUMNS
+    plan = history.versions(read_delivered(spark, sf0001), key, values)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -62,7 +62,7 @@ def nonpositive_totals(samples: DataFrame, measures: Sequence[str] = POPULATIONS
 
 def assert_positive_totals(samples: DataFrame, measures: Sequence[str] = POPULATIONS) -> None:
     """Raise before anything is written if any sample total is 0 or less (one aggregate job)."""
-    bad = samples.agg(F.count_if(row_total(measures) <= 0).alias("bad")).first()["bad"]
+    bad = samples.where(row_total(measures) <= 0).count()
     if bad:
         raise ValueError(f"{NONPOSITIVE_TOTAL_MESSAGE}: {bad} row(s)")
 

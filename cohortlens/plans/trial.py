@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import population_label
+from cohortlens.functions.columns import percentage
 from cohortlens.operators import boxplot, cohort, composition, deliveries, effects, normalize, quality, ranktest
 from cohortlens.plans.load import extend_lookups
 from cohortlens.plans.outputs import (
@@ -159,8 +160,10 @@ def store_frequencies(samples: DataFrame, path: str) -> DataFrame:
     freq = composition.long_frequencies(samples, ("sample",), POPULATIONS, "null")
     replace_table(freq, path)
     # Equal keys are told apart by their counts, so many rows without a sample id spread over the sort's ranges.
-    return samples.sparkSession.read.schema(freq.schema).parquet(path).orderBy(
+    # Percentages follow from the counts, so they are not moved with the rows.
+    ordered = samples.sparkSession.read.schema(freq.schema).parquet(path).drop("percentage").orderBy(
         F.col("sample").asc_nulls_first(), composition.population_order(), "count", "total_count")
+    return ordered.withColumn("percentage", percentage("count", "total_count", positive_total_only=True))
 
 
 def relative_frequencies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

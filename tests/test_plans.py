@@ -73,3 +73,12 @@ def test_history_shuffles_the_lines_twice(spark, sf0001):
     key, *values = SAMPLE_COLUMNS
     plan = history.versions(read_delivered(spark, sf0001), key, values)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_frequencies_are_sorted_without_their_percentages(spark, sf0001, scratch_dir):
+    rows = trial.relative_frequencies(spark, sf0001, scratch_dir)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentage" not in plan[plan.index("Sort ["):].split("Relation")[0]
+    stored = spark.read.parquet(f"{scratch_dir}/frequencies")
+    assert rows.columns == stored.columns
+    assert rows.exceptAll(stored).isEmpty() and stored.exceptAll(rows).isEmpty()

@@ -49,17 +49,16 @@ def delivery_violations(delivered: DataFrame, violations: DataFrame) -> DataFram
 
     ``violations`` are rows of ``(rule, table_name, key_value, column_name)``;
     a line counts once per (rule, table) however many columns fail. NULL keys
-    match lines with a NULL id. Lines are counted per file and id before the
-    join, so a subject with a large share of all lines is one row per file there.
+    match lines with a NULL id. Only the matching lines are counted, in each
+    task before any further shuffle.
     """
     keys = materialize(violations.select("rule", "table_name", "key_value").distinct())
     parts = []
     for table, column in (("subjects", "subject"), ("samples", "sample")):
-        lines = delivered.groupBy(*DELIVERY_KEYS, column).agg(F.count(F.lit(1)).alias("n"))
         bad = keys.where(F.col("table_name") == table)
-        parts.append(lines.join(bad, lines[column].eqNullSafe(bad["key_value"])).select(
-            *DELIVERY_KEYS, "rule", "table_name", "n"))
-    return parts[0].unionByName(parts[1]).groupBy(*DELIVERY_KEYS, "rule", "table_name").agg(F.sum("n").alias("lines"))
+        parts.append(delivered.join(bad, delivered[column].eqNullSafe(bad["key_value"])).groupBy(
+            *DELIVERY_KEYS, "rule", "table_name").agg(F.count(F.lit(1)).alias("lines")))
+    return parts[0].unionByName(parts[1])
 
 
 def category_typos(delivered: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

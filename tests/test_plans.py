@@ -82,3 +82,10 @@ def test_frequencies_are_sorted_without_their_percentages(spark, sf0001, scratch
     stored = spark.read.parquet(f"{scratch_dir}/frequencies")
     assert rows.columns == stored.columns
     assert rows.exceptAll(stored).isEmpty() and stored.exceptAll(rows).isEmpty()
+
+
+def test_only_lines_that_break_a_rule_are_counted(spark, sf0001):
+    keys = spark.createDataFrame([("not_null", "samples", None)], "rule string, table_name string, key_value string")
+    found = deliveries.delivery_violations(read_delivered(spark, sf0001), keys)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line for line in plan if "Aggregate [" in line and "rule" not in line] == []

@@ -122,6 +122,13 @@ def response_odds(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> Dat
         "population string, observations long, responders long, odds_ratio double")
 
 
+def _with_sites(data: DataFrame) -> DataFrame:
+    """``data`` with ``sites``, all projects of a row's subject if it has several, so that no fit needs a join."""
+    pairs = data.where(F.col("subject").isNotNull()).select("subject", "project").distinct()
+    sites = pairs.groupBy("subject").agg(F.collect_list(F.struct("project")).alias("sites")).where(F.size("sites") > 1)
+    return materialize(data.join(sites, "subject", "left"))
+
+
 def response_prediction(rows: DataFrame, measures: Sequence[str] = POPULATIONS) -> DataFrame:
     """``project, observations, responders, auc``: how well frequencies predict the response at an unseen project.
 
@@ -130,13 +137,14 @@ def response_prediction(rows: DataFrame, measures: Sequence[str] = POPULATIONS)
     half; NULL where either response is missing among the scored or the fitted rows. Rows without a response or
     with a missing or negative count are left out, and rows without a project form one of their own.
     """
-    data = _observations(rows, measures, ("project", "subject"))
+    data = _with_sites(_observations(rows, measures, ("project", "subject")))
     counts = lambda df: df.agg(F.count("*").alias("observations"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("responders"))
     models = []
     for site in counts(data.groupBy("project")).collect():  # one fit per project
         inside, weights = F.col("project").eqNullSafe(F.lit(site["project"])), None
         if 0 < site["responders"] < site["observations"]:
-            others = data.where(~inside).join(data.where(inside).select("subject").distinct(), "subject", "left_anti")
+            here = F.exists("sites", lambda s: s["project"].eqNullSafe(F.lit(site["project"])))
+            others = data.where(~inside & ~F.coalesce(here, F.lit(False)))
             seen = counts(others).first()
             if 0 < seen["responders"] < seen["observations"]:
                 weights = _fit(others, measures)

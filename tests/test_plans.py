@@ -89,3 +89,14 @@ def test_only_lines_that_break_a_rule_are_counted(spark, sf0001):
     found = deliveries.delivery_violations(read_delivered(spark, sf0001), keys)
     plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert [line for line in plan if "Aggregate [" in line and "rule" not in line] == []
+
+
+def test_predictions_look_up_shared_subjects_once(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(f"prj{i % 4}", f"sbj{i // 2}", "yes" if i % 3 else "no", i + 1, 2, 3, 4, 5) for i in range(60)],
+        "project string, subject string, response string, b_cell long, cd8_t_cell long, cd4_t_cell long, nk_cell long, monocyte long")
+    fitted = []
+    monkeypatch.setattr(effects, "_fit", lambda data, measures: fitted.append(data) or [0.0] * len(measures))
+    effects.response_prediction(rows)
+    assert len(fitted) == 4
+    assert all("Join" not in data._jdf.queryExecution().optimizedPlan().toString() for data in fitted)

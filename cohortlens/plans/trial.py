@@ -283,22 +283,23 @@ def all_cohort_comparisons(spark: SparkSession, folder: str) -> DataFrame:
         .select("subject", "sample_type", DAY).distinct()
     )
     present = F.col("condition").isNotNull() & F.col("treatment").isNotNull() & F.col("sample_type").isNotNull()
-    tests = (
+    # A number for each cohort and day keeps the many rows that are ranked narrow.
+    groups = materialize(
         subject_cohorts.join(sample_days, "subject").where(present)
-        .select(*COHORT_COLUMNS, DAY).distinct()
-        .select(*COHORT_COLUMNS, F.explode(F.array(*[F.lit(p) for p in POPULATIONS])).alias("population"), DAY)
+        .select(*COHORT_COLUMNS, DAY).distinct().withColumn("group", F.monotonically_increasing_id())
     )
+    tests = groups.select("group", F.explode(F.array(*[F.lit(p) for p in POPULATIONS])).alias("population"))
     arm_subjects = subjects.where(F.col("response").isin(*ARMS))
     pairs = cohort.subject_samples(
         arm_subjects, samples, {}, ("subject", "condition", "treatment", "response"),
         ("subject", "sample", "sample_type", DAY),
-    ).where(present & F.col(DAY).isNotNull())
+    ).join(groups, [*COHORT_COLUMNS, DAY])
     wide = normalize.samples_by_id(read_flat(spark, folder)).select("sample", *POPULATIONS)
-    joined = wide.join(pairs.select("sample", *COHORT_COLUMNS, "response", DAY), "sample")
-    freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null",
-                                        keep=(*COHORT_COLUMNS, "response", DAY))
+    joined = wide.join(pairs.select("sample", "group", "response"), "sample")
+    freq = composition.long_frequencies(joined, ("sample",), POPULATIONS, "null", keep=("group", "response"))
     keys = (*COHORT_COLUMNS, *STAT_KEYS)
-    stats = ranktest.mann_whitney(freq, keys, "percentage", "response", tests=tests)
+    stats = ranktest.mann_whitney(
+        freq, ("group", "population"), "percentage", "response", tests=tests).join(groups, "group")
     adjusted = ranktest.bh_adjust(stats.select(*keys, "n1", "n2", "p_value"), family=COHORT_COLUMNS)
     return adjusted.select(*keys, "n1", "n2", "p_value", "p_adj")
 

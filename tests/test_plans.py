@@ -100,3 +100,10 @@ def test_predictions_look_up_shared_subjects_once(spark, monkeypatch):
     effects.response_prediction(rows)
     assert len(fitted) == 4
     assert all("Join" not in data._jdf.queryExecution().optimizedPlan().toString() for data in fitted)
+
+
+def test_all_cohorts_are_ranked_by_a_number_per_group(spark, sf0001, monkeypatch):
+    ranked, rank = [], trial.ranktest.mann_whitney
+    monkeypatch.setattr(trial.ranktest, "mann_whitney", lambda df, *a, **k: ranked.append(df.columns) or rank(df, *a, **k))
+    trial.all_cohort_comparisons(spark, sf0001)
+    assert ranked and not set(trial.COHORT_COLUMNS) & set(ranked[0])

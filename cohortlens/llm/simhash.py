@@ -2,9 +2,9 @@
 
 A fingerprint has 64 bits, one vote per shingle and bit. To find all pairs
 within ``MAX_BITS`` bits without comparing every pair, a fingerprint is cut into
-so few segments that one of them differs by one bit at most. Each segment is
-indexed once for every bit left out; two segments at most one bit apart then
-share a key, an equality join finds them, and the whole fingerprints are compared.
+two segments more than that. Two of them are then equal in any close pair, so
+each fingerprint is indexed by every two of its segments; an equality join finds
+those that share a key, and the whole fingerprints are compared.
 
 Equal fingerprints are merged before the join, so a group of copies costs one
 row. A null or blank text has the fingerprint zero and links like any other.
@@ -14,6 +14,8 @@ NULL only if nothing else shares their fingerprint.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -60,27 +62,24 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", F.arrow_udf(in_task, "long")("text").alias("fp"))
 
 
-def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): the ids of all pairs of rows (id, fp) whose fingerprints differ by 1 to ``max_bits`` bits."""
-    segments = max_bits // 2 + 1
+def indexed(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Rows (id, fp) once for every two of their segments: ``part`` tells which two, ``key`` holds their bits."""
+    segments = max_bits + 2
     cuts = [64 * i // segments for i in range(segments + 1)]
-    mask = lambda s: sum(1 << i for i in range(cuts[s], cuts[s + 1]))
+    masks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
     signed = lambda x: x - (1 << 64) if x >> 63 else x
-    index = [(b, signed(mask(s) & ~(1 << b)), signed(mask(s)), signed(1 << b), cuts[s])
-             for s in range(segments) for b in range(cuts[s], cuts[s + 1])]
-    entries = F.array(*[F.struct(*[F.lit(v).cast("long").alias(k) for k, v in zip(("bit", "rest", "segment", "only", "first"), x)])
-                        for x in index])
-    keyed = distinct.select("id", "fp", F.explode(entries).alias("e")).select(
-        "id", "fp", "e.*", F.col("fp").bitwiseAND(F.col("e.rest")).alias("key"))
-    left = keyed.select("key", "bit", F.col("id").alias("a"), F.col("fp").alias("fp_a"), "segment", "only", "first")
-    right = keyed.select("key", "bit", F.col("id").alias("b"), F.col("fp").alias("fp_b"))
-    differing = F.col("fp_a").bitwiseXOR(F.col("fp_b"))
-    here = differing.bitwiseAND(F.col("segment"))
-    # Equal segments share every key of theirs; they are reported under the first one only.
-    once = (here == F.col("only")) | ((here == 0) & (F.col("bit") == F.col("first")))
-    # The index has many rows per fingerprint, which size estimates leave out: a broadcast would fill the driver.
-    pairs = left.join(right.hint("merge"), ["key", "bit"]).where(
-        (F.col("a") > F.col("b")) & (F.bit_count(differing) <= max_bits) & once)
+    keys = [F.col("fp").bitwiseAND(F.lit(signed(one | other)).cast("long")) for one, other in combinations(masks, 2)]
+    return distinct.select("id", "fp", F.posexplode(F.array(*keys)).alias("part", "key"))
+
+
+def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): the ids of all pairs of rows (id, fp) whose fingerprints differ by 1 to ``max_bits`` bits."""
+    index = indexed(distinct, max_bits)
+    left = index.select("part", "key", F.col("id").alias("a"), F.col("fp").alias("fp_a"))
+    right = index.select("part", "key", F.col("id").alias("b"), F.col("fp").alias("fp_b"))
+    # The index has several rows per fingerprint, which size estimates leave out: a broadcast could fill the driver.
+    pairs = left.join(right.hint("merge"), ["part", "key"]).where(
+        (F.col("a") > F.col("b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits))
     return pairs.select("a", "b").distinct()
 
 
@@ -91,7 +90,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     found = components(close_pairs(distinct.where("id is not null"), max_bits))
     named = distinct.join(found, F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    # There are about as many fingerprints as documents, too many to pass through the driver.
+    return prints.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

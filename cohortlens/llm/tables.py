@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Texts may hold hundreds of thousands of characters, so few go into one Arrow batch.
+# Texts may hold hundreds of thousands of characters, so few are read at once or go into one Arrow batch.
 ROWS_PER_BATCH = 256
 
 
@@ -14,8 +14,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Bound the memory of Python workers: at most ``ROWS_PER_BATCH`` texts at a time.
+    """Bound the memory of tasks and their Python workers: at most ``ROWS_PER_BATCH`` texts at a time.
 
-    The setting belongs to the session and holds when a frame is computed, so it stays set.
+    The settings belong to the session and hold when a frame is computed, so they stay set.
     """
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(ROWS_PER_BATCH))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))

@@ -301,3 +301,26 @@ def test_the_fingerprint_index_is_never_broadcast(spark):
     prints = spark.range(50).select("id", F.xxhash64("id").alias("fp"))
     plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_small_index_finds_all_close_fingerprints(spark):
+    near = [0] + [1 << i for i in range(64)] + [1 << i | 1 << j for i in range(64) for j in range(i)][::7]
+    prints = [(i, fp - 2**64 if fp >> 63 else fp) for i, fp in enumerate(near)]
+    table = spark.createDataFrame(prints, "id long, fp long")
+    for bits in (1, 2, 3):
+        close = {(a, b) for a in range(len(near)) for b in range(a) if (near[a] ^ near[b]).bit_count() <= bits}
+        assert {tuple(r) for r in simhash.close_pairs(table, bits).collect()} == close
+    assert simhash.indexed(table).count() == 6 * len(near)
+
+
+def test_fingerprints_are_not_sent_through_the_driver_to_name_their_groups(make_docs):
+    found = simhash.near_duplicates(make_docs([(1, "one two three"), (2, "one two three"), (3, None)]))
+    assert {tuple(r)[::2] for r in found.collect()} == {(1, 1), (2, 1), (3, 3)}
+    joins = [x for x in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in x]
+    assert "SortMergeJoin [fp" in joins[0]
+
+
+def test_few_texts_are_read_at_once(spark, make_docs):
+    simhash.fingerprints(make_docs([(1, "one two three")]))
+    for setting in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        assert spark.conf.get(setting) == "256"

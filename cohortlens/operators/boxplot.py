@@ -22,6 +22,7 @@ from cohortlens.operators.ranking import (
     restore_keys,
     valid_number,
 )
+from cohortlens.session import materialize
 
 QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -64,11 +65,12 @@ def box_summary(
         qcols.append(F.when(hi.isNull() | (frac == 0), lo).otherwise(lo + frac * (hi - lo)).alias(name))
     quart = quart.select(*safe, "n", *qcols)
     iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(
+    # Few rows: once stored, their size is known, and the histogram need not be shuffled to meet them.
+    fences = materialize(quart.select(
         *safe, "n", "q1", "median", "q3",
         (F.col("q1") - F.lit(WHISKER_REACH) * iqr).alias("_lo_fence"),
         (F.col("q3") + F.lit(WHISKER_REACH) * iqr).alias("_hi_fence"),
-    )
+    ))
     v = F.col(value)
     box = ("n", "q1", "median", "q3")
     out = hist.join(fences, safe, "inner").groupBy(*safe).agg(

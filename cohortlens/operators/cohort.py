@@ -13,6 +13,8 @@ from cohortlens.session import materialize
 
 SUBJECT_FILTERS = ("condition", "treatment")
 SAMPLE_FILTERS = ("sample_type", DAY)
+# A sample row with its subject's attributes.
+PAIR_COLUMNS = (*SUBJECT_COLUMNS, *[c for c in SAMPLE_COLUMNS if c != "subject"])
 
 
 def equals_all(criteria: Mapping[str, object]) -> Column:
@@ -63,22 +65,35 @@ def line_pairs(lines: DataFrame) -> DataFrame:
     return lines.select("subject", *of_subject, *of_sample).unionByName(others)
 
 
-def cohort_samples(subjects: DataFrame, samples: DataFrame, cohort: Mapping[str, object]) -> DataFrame:
-    """``(sample, response, day)`` of every pair of a cohort subject row and cohort sample row."""
-    return subject_samples(subjects, samples, cohort, ("subject", "response"),
-                           ("subject", "sample", DAY)).select("sample", "response", DAY)
+def cohort_samples(subjects: DataFrame, samples: DataFrame, cohort: Mapping[str, object],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """``(sample, response, day)`` of every pair of a cohort subject row and cohort sample row.
+
+    ``keep`` adds other columns of either row.
+    """
+    columns = ("sample", "response", DAY, *keep)
+    sides = [["subject", *[c for c in side if c in columns and c != "subject"]] for side in (SUBJECT_COLUMNS, SAMPLE_COLUMNS)]
+    return subject_samples(subjects, samples, cohort, *sides).select(*columns)
 
 
 def cohort_frequencies(samples: DataFrame, pairs: DataFrame,
-                       measures: Sequence[str] = POPULATIONS) -> DataFrame:
+                       measures: Sequence[str] = POPULATIONS, repeated: DataFrame | None = None) -> DataFrame:
     """Relative frequencies of cohort samples with their response and day.
 
     Equal to joining the full frequency table with ``pairs`` on sample, but
     the join runs on the wide rows and only cohort samples are unpivoted. A
     total of 0 or less gives NULL percentages instead of failing.
+
+    ``repeated`` names (column ``sample``, each once) the ids that several rows of ``samples``
+    carry. ``pairs`` then hold the measures of their own row, and only those ids are looked up.
     """
     wide = samples.where(F.col("sample").isNotNull()).select("sample", *measures)
+    if repeated is not None:
+        single = pairs.where(F.col("sample").isNotNull()).join(repeated, "sample", "left_anti")
+        wide, pairs = (side.join(repeated, "sample", "left_semi") for side in (wide, pairs))
     joined = wide.join(pairs.select("sample", "response", DAY), "sample", "inner")
+    if repeated is not None:
+        joined = joined.unionByName(single.select(*joined.columns))
     freq = long_frequencies(joined, ("sample",), measures, "null", keep=("response", DAY))
     return freq.select("sample", "population", "percentage", "response", DAY)
 
@@ -88,10 +103,14 @@ def timepoints(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col(DAY).isNotNull()).select(DAY).distinct().orderBy(DAY)
 
 
-def baseline_subset(subjects: DataFrame, samples: DataFrame, cohort: Mapping[str, object]) -> DataFrame:
-    """Cohort samples with their subject's attributes, ordered by subject, project, sample."""
-    out_columns = [*SUBJECT_COLUMNS, *[c for c in SAMPLE_COLUMNS if c != "subject"]]
-    return baseline_order(subject_samples(subjects, samples, cohort).select(*out_columns))
+def baseline_subset(subjects: DataFrame, samples: DataFrame, cohort: Mapping[str, object],
+                    pairs: DataFrame | None = None) -> DataFrame:
+    """Cohort samples with their subject's attributes, ordered by subject, project, sample.
+
+    ``pairs`` are the joined rows of a cohort that includes this one, where they exist already.
+    """
+    rows = subject_samples(subjects, samples, cohort) if pairs is None else cohort_filter(pairs, cohort)
+    return baseline_order(rows.select(*PAIR_COLUMNS))
 
 
 def baseline_order(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import normalize, quality
 from cohortlens.operators.upsert import latest_by_key
-from cohortlens.schema import DELIVERED_SCHEMA, LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA
+from cohortlens.schema import DELIVERED_SCHEMA, LOOKUP_FIELDS, LOOKUP_SCHEMA, SAMPLE_SCHEMA, SUBJECT_SCHEMA, VIOLATION_SCHEMA
 from cohortlens.session import fresh_folder, materialize
 from cohortlens.sources.sinks import append_rows, replace_table, table_exists
 from cohortlens.sources.tables import conform, read_delivered, read_flat, read_lookup, table_query
@@ -125,6 +125,13 @@ def read_loaded(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     return tuple(read_stored(spark, out, DATA_TABLES).values())
 
 
+def repeated_samples(spark: SparkSession, out: str) -> DataFrame:
+    """The sample ids that several rows of the stored samples carry, as the load into ``out`` reported them."""
+    report = spark.read.schema(VIOLATION_SCHEMA).parquet(table_location(out, VIOLATIONS))
+    several = (F.col("rule") == "primary_key") & (F.col("table_name") == "samples") & F.col("key_value").isNotNull()
+    return materialize(report.where(several).select(F.col("key_value").alias("sample")).distinct())
+
+
 def query_stored(spark: SparkSession, out: str, query: str = COHORT_SAMPLES) -> DataFrame:
     """Answer a SQL text over the five tables that an earlier load stored in ``out``."""
     return table_query(spark, read_stored(spark, out), query)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import boxplot, cohort
-from cohortlens.plans.load import load_trial_into, read_loaded, table_location
+from cohortlens.plans.load import load_trial_into, read_loaded, repeated_samples, table_location
 from cohortlens.plans.outputs import store_comparison, store_csv, write_chart_datasets
 from cohortlens.plans.trial import (
     BOX_KEYS,
@@ -53,14 +53,15 @@ def flat_csv_roundtrip(spark: SparkSession, folder: str, out: str | None = None)
     return read_csv(spark, path, FLAT_SCHEMA).select(*FLAT_COLUMNS)
 
 
-def comparison_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
-                     alpha: float = 0.05) -> dict[str, int]:
+def comparison_stage(pairs: DataFrame, samples: DataFrame, out: str, alpha: float = 0.05) -> dict[str, int]:
     """Write statistics and significant rows (text), box summaries and per-population chart datasets.
 
-    Returns row counts per output.
+    ``pairs`` are the cohort's samples with their subjects' attributes. ``out`` holds the load's
+    report, which names the repeated sample ids. Returns row counts per output.
     """
-    pairs = cohort.cohort_samples(subjects, samples, cohort_criteria)
-    freq = materialize(cohort.cohort_frequencies(samples, pairs))
+    freq = cohort.cohort_frequencies(samples, pairs, repeated=repeated_samples(samples.sparkSession, out))
+    # Rows of one group lie together, so they take less room in files and shuffles.
+    freq = materialize(freq.sortWithinPartitions("population", DAY, "response"))
     stored = store_comparison(comparison_from_frequencies(freq), freq, out, alpha)
     boxes = boxplot.box_summary(freq.where(F.col(DAY).isNotNull()), BOX_KEYS, "percentage")
     replace_table(boxes, table_location(out, "box_summary"))
@@ -69,9 +70,9 @@ def comparison_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_c
 
 
 def subset_stage(subjects: DataFrame, samples: DataFrame, out: str, cohort_criteria: dict,
-                 day: int = 0) -> dict[str, int]:
+                 day: int = 0, pairs: DataFrame | None = None) -> dict[str, int]:
     """Write the baseline subset and its three breakdowns as headed text; returns row counts."""
-    rows = cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day})
+    rows = cohort.baseline_subset(subjects, samples, {**cohort_criteria, DAY: day}, pairs)
     base = store_csv(rows, table_location(out, "baseline"))
     stored = {"baseline": base} | {
         name: store_csv(cohort.distinct_count_by(base, columns, by), table_location(out, name), single_file=True)
@@ -89,6 +90,9 @@ def run_trial_analysis(spark: SparkSession, folder: str, out: str | None = None,
     subjects, samples = read_loaded(spark, out)
     counts["frequencies"] = store_frequencies(samples, table_location(out, "frequencies")).count()
     criteria = {"condition": condition, "treatment": treatment, "sample_type": sample_type}
-    counts.update(comparison_stage(subjects, samples, out, criteria, alpha))
-    counts.update(subset_stage(subjects, samples, out, criteria))
+    # Both stages start from the cohort's subjects joined with their samples.
+    others = [c for c in cohort.PAIR_COLUMNS if c not in ("sample", "response", DAY)]
+    pairs = materialize(cohort.cohort_samples(subjects, samples, criteria, others))
+    counts.update(comparison_stage(pairs, samples, out, alpha))
+    counts.update(subset_stage(subjects, samples, out, criteria, pairs=pairs))
     return spark.createDataFrame([(n, int(counts[n])) for n in OUTPUTS], "output_name string, row_count long")

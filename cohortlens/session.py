@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Tables are written often and read by Spark, so the denser codec pays.
+TABLE_CODEC = "zstd"
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs assume."""
@@ -48,7 +51,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, "stage")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=TABLE_CODEC)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

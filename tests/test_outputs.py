@@ -49,3 +49,23 @@ def test_lookup_tables_receive_new_names_once(spark, sf0001, scratch_dir):
     for field in ("condition", "treatment", "sample_type"):
         names = [r.name for r in spark.read.parquet(f"{scratch_dir}/{field}_ref").collect()]
         assert sorted(names) == sorted(r.name for r in merged.where(f"field = '{field}'").collect())
+
+
+def test_only_repeated_sample_ids_are_looked_up_again(spark):
+    from cohortlens.operators import cohort
+    from cohortlens.schema import DAY, POPULATIONS, SAMPLE_SCHEMA
+
+    rows = [("s1", "a", "PBMC", 0, 1, 2, 3, 4, 5), ("s2", "a", "PBMC", 7, 5, 5, 5, 5, 5), ("s2", "b", "WB", 7, 9, 1, 1, 1, 1),
+            (None, "a", "PBMC", 0, 1, 1, 1, 1, 1), ("s3", "b", "PBMC", None, 0, 0, 0, 0, 0), ("s4", "c", "PBMC", 0, 1, 1, 1, 1, 1)]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    subjects = spark.createDataFrame(
+        [("a", "melanoma", "yes"), ("a", "melanoma", "no"), ("b", "melanoma", None), ("c", "healthy", None)],
+        "subject string, condition string, response string")
+    criteria = {"condition": "melanoma", "sample_type": "PBMC"}
+    plain = cohort.cohort_frequencies(samples, cohort.cohort_samples(subjects, samples, criteria))
+    pairs = cohort.cohort_samples(subjects, samples, criteria, POPULATIONS)
+    repeated = spark.createDataFrame([("s2",)], "sample string")
+    found = cohort.cohort_frequencies(samples, pairs, repeated=repeated)
+    assert found.columns == plain.columns and DAY in found.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+    assert found.count() == 5 * (2 + 2 * 2 + 1)
